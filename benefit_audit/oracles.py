@@ -1,0 +1,21 @@
+"""SQL statements of some queries, over the intake tables registered as views.
+
+They restate the routing and request rules in plain SQL so tests can check
+the Spark jobs against an independent engine.
+"""
+
+from __future__ import annotations
+
+ROUTE_FILES = """
+SELECT file_id, run_id, file_name,
+       CASE WHEN contains(lower(file_name), 'descontos') AND contains(lower(file_name), 'proventos') THEN 'ledger'
+            WHEN contains(lower(file_name), 'bradesco') AND contains(lower(file_name), 'dental') THEN 'bradesco_dental'
+            WHEN contains(lower(file_name), 'bradesco') AND contains(lower(file_name), 'saude') THEN 'bradesco_saude'
+            WHEN contains(lower(file_name), 'unimed') THEN 'unimed'
+       END AS slot
+FROM intake_files
+"""
+
+STATEMENTS: dict[str, str] = {
+    "route_files": ROUTE_FILES,
+}
