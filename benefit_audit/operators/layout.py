@@ -32,8 +32,20 @@ def _last_position(cells: Column, test) -> Column:
     return F.array_max(F.transform(cells, lambda c, i: F.when(test(c, i + 1), i + 1)))
 
 
+def _row_text(cells: Column) -> Column:
+    """All text of a row, lower-cased, in one string (a cheap, compiled prefilter)."""
+    return F.lower(F.concat_ws("\u0001", cells.getField("text")))
+
+
 def _has_norm(cells: Column, word: str) -> Column:
-    return F.exists(cells, lambda c: F.coalesce(cell_norm(c) == word, F.lit(False)))
+    """Whether some text cell normalises to ``word``.
+
+    The exact test trims Unicode white space with a regular expression inside
+    an array lambda, which is slow; rows whose text does not even contain the
+    word are rejected first by a plain substring test on the whole row.
+    """
+    exact = F.exists(cells, lambda c: F.coalesce(cell_norm(c) == word, F.lit(False)))
+    return _row_text(cells).contains(word) & exact
 
 
 def _invoice_anchor(cells: Column, suppliers) -> Column:

@@ -42,6 +42,10 @@ def invoice_rows(layouts: DataFrame, grids: DataFrame, suppliers=BUILT_IN_SUPPLI
     ``deduction``/``cost`` as money and ``bad_deduction``/``bad_cost`` for
     kept Bradesco-style rows whose amounts cannot be read. Rows of a file that
     lacks required columns are excluded.
+
+    Per-row work is a handful of compiled expressions on three cells picked
+    by position; the supplier's line rule arrives as a column of the small
+    layout table rather than as a per-row branch on the supplier.
     """
     usable = layouts.where(F.size("missing") == 0).select(
         "file_id",
@@ -52,14 +56,27 @@ def invoice_rows(layouts: DataFrame, grids: DataFrame, suppliers=BUILT_IN_SUPPLI
         "key_col",
         "deduction_col",
         "cost_col",
+        _by_rule(F.col("slot"), suppliers, F.lit(True), F.lit(False)).alias("truthy_rule"),
     )
-    rows = grids.select("file_id", "sheet", "row_no", "cells").join(usable, ["file_id", "sheet"])
-    rows = rows.where(F.col("row_no") >= F.col("first_data_row"))
-    key = cell_at(F.col("cells"), F.col("key_col"))
-    ded = cell_at(F.col("cells"), F.col("deduction_col"))
-    cost = cell_at(F.col("cells"), F.col("cost_col"))
-    slot = F.col("supplier_id")
-    truthy_rule = _by_rule(slot, suppliers, F.lit(True), F.lit(False))
+    cells = F.col("cells")
+    picked = (
+        grids.select("file_id", "sheet", "row_no", "cells")
+        .join(usable, ["file_id", "sheet"])
+        .where(F.col("row_no") >= F.col("first_data_row"))
+        .select(
+            "file_id",
+            F.col("file_run_id").alias("run_id"),
+            "supplier_id",
+            "row_no",
+            "cells",
+            "truthy_rule",
+            cell_at(cells, F.col("key_col")).alias("key_cell"),
+            cell_at(cells, F.col("deduction_col")).alias("deduction_cell"),
+            cell_at(cells, F.col("cost_col")).alias("cost_cell"),
+        )
+    )
+    key, ded, cost = F.col("key_cell"), F.col("deduction_cell"), F.col("cost_cell")
+    truthy_rule = F.col("truthy_rule")
     ded_ok = F.when(truthy_rule, is_truthy(ded)).otherwise(is_numeric(ded))
     reason = (
         F.when(~is_numeric(key), F.lit("key_not_numeric"))
@@ -70,23 +87,24 @@ def invoice_rows(layouts: DataFrame, grids: DataFrame, suppliers=BUILT_IN_SUPPLI
     cost_amount = F.when(
         truthy_rule, F.when(is_truthy(cost), convertible_money(cost)).otherwise(F.lit(0).cast(MONEY))
     ).otherwise(numeric_or_zero(cost))
-    kept = reason.isNull()
-    return rows.select(
+    classified = picked.select("*", reason.alias("reason"), deduction.alias("_deduction"), cost_amount.alias("_cost"))
+    kept = F.col("reason").isNull()
+    return classified.select(
         "file_id",
-        F.col("file_run_id").alias("run_id"),
+        "run_id",
         "supplier_id",
         "row_no",
         "cells",
-        key.alias("key_cell"),
-        ded.alias("deduction_cell"),
-        cost.alias("cost_cell"),
-        truthy_rule.alias("truthy_rule"),
-        reason.alias("reason"),
+        "key_cell",
+        "deduction_cell",
+        "cost_cell",
+        "truthy_rule",
+        "reason",
         F.when(kept, to_key(key)).alias("employee_id"),
-        F.when(kept, deduction).alias("deduction"),
-        F.when(kept, cost_amount).alias("cost"),
-        (kept & truthy_rule & deduction.isNull()).alias("bad_deduction"),
-        (kept & truthy_rule & is_truthy(cost) & convertible_money(cost).isNull()).alias("bad_cost"),
+        F.when(kept, F.col("_deduction")).alias("deduction"),
+        F.when(kept, F.col("_cost")).alias("cost"),
+        (kept & truthy_rule & F.col("_deduction").isNull()).alias("bad_deduction"),
+        (kept & truthy_rule & is_truthy(cost) & F.col("_cost").isNull()).alias("bad_cost"),
     )
 
 

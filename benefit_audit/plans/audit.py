@@ -42,6 +42,19 @@ LEDGER_CODES = (
 NO_SUPPLIER_SUCCEEDED = "NO_SUPPLIER_SUCCEEDED"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over every task slot when the scan yields fewer splits.
+
+    A large table read from many files already has more splits than slots and
+    is left alone; a table held in a few large row groups would otherwise be
+    processed by one or two tasks.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 class FileAudit:
     """Per-file artifacts for the routed files in ``routed``.
 
@@ -57,7 +70,7 @@ class FileAudit:
         self.suppliers = suppliers
         sheets = sorted({s.sheet for s in suppliers} | {LEDGER_SHEET})
         # Only the sheets some slot needs; this filter reaches the Parquet scan.
-        self.rows = grids.rows.where(F.col("sheet").isin(*sheets))
+        self.rows = spread(grids.rows.where(F.col("sheet").isin(*sheets)))
 
     @cached_property
     def readable(self) -> DataFrame:

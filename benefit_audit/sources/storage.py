@@ -16,14 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 STAGE_FORMAT = "benefit-audit-stage-1"
 
 
+# Optional runtime setting naming a sub-folder of the work area, to keep the
+# tables of separate runs (tests, timings) apart.
+WORK_SUBDIR_CONF = "spark.benefit_audit.work_subdir"
+
+
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for staged tables (``spark.checkpoint.dir``)."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for staged tables.
+
+    Taken from ``spark.checkpoint.dir``, or from the SparkContext's checkpoint
+    folder when that was set in code; an optional sub-folder may be named by
+    ``spark.benefit_audit.work_subdir``.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    return folder.rstrip("/")
+    folder = folder.rstrip("/")
+    sub = spark.conf.get(WORK_SUBDIR_CONF, None)
+    return f"{folder}/{sub}" if sub else folder
 
 
 def snapshot_key(spark: SparkSession, *paths: str) -> str:
