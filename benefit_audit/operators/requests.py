@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..catalog import DEFAULT_TOLERANCE, LEDGER_SLOT, BUILT_IN_SUPPLIERS, supplier_ids
+from ..catalog import BUILT_IN_SUPPLIERS, DEFAULT_TOLERANCE, LEDGER_SLOT, supplier_ids
 from ..schemas import TOLERANCE
 from . import routing
 
@@ -94,3 +94,51 @@ def request_backlog(requests: DataFrame, routed: DataFrame, suppliers=BUILT_IN_S
         )
         .where(~F.col("has_ledger") | (F.col("invoice_slots") < 1))
     )
+
+
+# SQL statements of the request reports over ``audit_requests`` and
+# ``intake_files``, used to check the DataFrame plans against another engine.
+DEDUPE_REQUESTS_SQL = """
+SELECT DISTINCT request_id, run_id, requested_at, requested_by,
+       CAST(coalesce(tolerance, 0.05) AS DECIMAL(6,4)) AS tolerance_used,
+       coalesce(report_date, CAST(timezone('UTC', requested_at) AS DATE)) AS report_date_used,
+       export_results
+FROM audit_requests
+"""
+
+STALE_RESULTS_SQL = f"""
+WITH routed AS ({routing.ROUTED_SQL}),
+last AS (SELECT run_id, max(requested_at) AS last_requested_at FROM audit_requests GROUP BY run_id)
+SELECT r.run_id, l.last_requested_at, max(r.arrived_at) AS last_arrival,
+       CAST(sum(CASE WHEN r.arrived_at > l.last_requested_at THEN 1 ELSE 0 END) AS BIGINT) AS files_after
+FROM routed AS r JOIN last AS l ON r.run_id = l.run_id
+WHERE r.slot IS NOT NULL
+GROUP BY r.run_id, l.last_requested_at
+HAVING max(r.arrived_at) > l.last_requested_at
+"""
+
+REQUEST_BACKLOG_SQL = f"""
+WITH routed AS ({routing.ROUTED_SQL}),
+reqs AS (SELECT DISTINCT request_id, run_id, requested_at FROM audit_requests),
+seen AS (
+    SELECT q.request_id,
+           coalesce(max(CASE WHEN f.slot = 'ledger' THEN 1 ELSE 0 END) = 1, false) AS has_ledger,
+           CAST(count(DISTINCT CASE WHEN f.slot <> 'ledger' THEN f.slot END) AS INTEGER) AS invoice_slots
+    FROM reqs AS q JOIN routed AS f ON f.run_id = q.run_id AND f.arrived_at <= q.requested_at
+    GROUP BY q.request_id
+),
+later AS (
+    SELECT run_id,
+           max(CASE WHEN slot = 'ledger' THEN 1 ELSE 0 END) = 1
+           AND count(DISTINCT CASE WHEN slot <> 'ledger' THEN slot END) >= 1 AS ready_later
+    FROM routed GROUP BY run_id
+)
+SELECT q.request_id, q.run_id, q.requested_at,
+       coalesce(s.has_ledger, false) AS has_ledger,
+       coalesce(s.invoice_slots, 0) AS invoice_slots,
+       coalesce(l.ready_later, false) AS ready_later
+FROM reqs AS q
+LEFT JOIN seen AS s ON s.request_id = q.request_id
+LEFT JOIN later AS l ON l.run_id = q.run_id
+WHERE NOT coalesce(s.has_ledger, false) OR coalesce(s.invoice_slots, 0) < 1
+"""

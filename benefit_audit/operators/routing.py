@@ -121,3 +121,74 @@ def late_uploads(routed: DataFrame, grace_days: int = 10) -> DataFrame:
             F.floor(F.col("_late_by") / F.lit(86_400_000_000)).cast("int").alias("days_late"),
         )
     )
+
+
+# SQL statements of the routing reports over the ``intake_files`` table, used
+# to check the DataFrame plans against another engine.
+ROUTED_SQL = """
+SELECT file_id, run_id, path, file_name, arrived_at,
+       CASE WHEN contains(lower(file_name), 'descontos') AND contains(lower(file_name), 'proventos') THEN 'ledger'
+            WHEN contains(lower(file_name), 'bradesco') AND contains(lower(file_name), 'dental') THEN 'bradesco_dental'
+            WHEN contains(lower(file_name), 'bradesco') AND contains(lower(file_name), 'saude') THEN 'bradesco_saude'
+            WHEN contains(lower(file_name), 'unimed') THEN 'unimed'
+       END AS slot
+FROM intake_files
+"""
+
+ROUTE_FILES_SQL = f"SELECT file_id, run_id, file_name, slot FROM ({ROUTED_SQL}) AS routed"
+
+UNRECOGNIZED_FILES_SQL = f"""
+SELECT file_id, run_id, file_name, arrived_at FROM ({ROUTED_SQL}) AS routed WHERE slot IS NULL
+"""
+
+LATEST_FILE_PER_SLOT_SQL = f"""
+SELECT run_id, slot, file_id, file_name, arrived_at, candidates
+FROM (
+    SELECT run_id, slot, file_id, file_name, arrived_at,
+           row_number() OVER (PARTITION BY run_id, slot ORDER BY arrived_at DESC, path DESC) AS pick,
+           CAST(count(*) OVER (PARTITION BY run_id, slot) AS BIGINT) AS candidates
+    FROM ({ROUTED_SQL}) AS routed
+    WHERE slot IS NOT NULL
+) AS ranked
+WHERE pick = 1
+"""
+
+CYCLE_READINESS_SQL = f"""
+SELECT run_id, invoice_slots, has_ledger, unrecognized, has_ledger AND invoice_slots >= 1 AS ready
+FROM (
+    SELECT run_id,
+           CAST(count(DISTINCT CASE WHEN slot <> 'ledger' THEN slot END) AS INTEGER) AS invoice_slots,
+           coalesce(max(CASE WHEN slot = 'ledger' THEN 1 ELSE 0 END) = 1, false) AS has_ledger,
+           CAST(sum(CASE WHEN slot IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unrecognized
+    FROM ({ROUTED_SQL}) AS routed
+    GROUP BY run_id
+) AS per_cycle
+"""
+
+SUPERSEDED_FILES_SQL = f"""
+WITH routed AS ({ROUTED_SQL}),
+winners AS (
+    SELECT run_id, slot, file_id AS winner_file_id, arrived_at AS winner_arrived_at
+    FROM (
+        SELECT run_id, slot, file_id, arrived_at,
+               row_number() OVER (PARTITION BY run_id, slot ORDER BY arrived_at DESC, path DESC) AS pick
+        FROM routed WHERE slot IS NOT NULL
+    ) AS ranked
+    WHERE pick = 1
+)
+SELECT r.file_id, r.run_id, r.slot, r.file_name, r.arrived_at, w.winner_file_id,
+       CAST(floor((epoch_us(w.winner_arrived_at) - epoch_us(r.arrived_at)) / 1000000.0) AS BIGINT) AS lag_seconds
+FROM routed AS r JOIN winners AS w ON r.run_id = w.run_id AND r.slot = w.slot
+WHERE r.file_id <> w.winner_file_id
+"""
+
+LATE_UPLOADS_SQL = f"""
+SELECT file_id, run_id, file_name, slot, arrived_at,
+       CAST(floor((epoch_us(arrived_at) - epoch_us(month_end)) / 86400000000.0) AS INTEGER) AS days_late
+FROM (
+    SELECT *, make_timestamptz(CAST(substr(run_id, -4) AS INTEGER), CAST(substr(run_id, -6, 2) AS INTEGER),
+                               1, 0, 0, 0, 'UTC') + INTERVAL 1 MONTH AS month_end
+    FROM ({ROUTED_SQL}) AS routed
+) AS dated
+WHERE epoch_us(arrived_at) - epoch_us(month_end) > 864000000000
+"""

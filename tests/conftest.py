@@ -1,10 +1,14 @@
 import os
 import sys
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
+# Python-side timestamps are compared in UTC, like the Spark session's.
+os.environ["TZ"] = "UTC"
+time.tzset()
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
