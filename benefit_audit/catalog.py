@@ -138,7 +138,7 @@ def display_name_expr(supplier_col, suppliers=BUILT_IN_SUPPLIERS):
 
 
 def supplier_catalog(spark: SparkSession, suppliers=BUILT_IN_SUPPLIERS) -> DataFrame:
-    """The catalog as a small table, ordered by priority (X1)."""
+    """The catalog as a small table, ordered by priority."""
     rows = [
         (
             s.supplier_id,

@@ -72,7 +72,7 @@ def sheet_of_interest(grids: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def locate_headers(routed: DataFrame, grids: DataFrame, readable: DataFrame, suppliers=BUILT_IN_SUPPLIERS) -> DataFrame:
-    """One row per routed file with a grid (L1).
+    """One row per routed file with a grid.
 
     ``sheet_found`` tells whether the expected sheet has any row; ``header_row``
     is the first row holding the anchors (``matricula titular`` for invoices,
@@ -101,7 +101,7 @@ def locate_headers(routed: DataFrame, grids: DataFrame, readable: DataFrame, sup
 
 
 def resolve_invoice_layouts(headers: DataFrame, suppliers=BUILT_IN_SUPPLIERS) -> DataFrame:
-    """Column positions of key, deduction and cost in each invoice header (L2, L3).
+    """Column positions of key, deduction and cost in each invoice header.
 
     ``missing`` lists unresolved roles for suppliers that require all three.
     """
@@ -150,7 +150,7 @@ def resolve_invoice_layouts(headers: DataFrame, suppliers=BUILT_IN_SUPPLIERS) ->
 
 
 def resolve_ledger_blocks(headers: DataFrame, grids: DataFrame, suppliers=BUILT_IN_SUPPLIERS) -> DataFrame:
-    """Each supplier's block in a ledger's two-row header (L4, L5).
+    """Each supplier's block in a ledger's two-row header.
 
     One row per ledger file with a header row and per catalog supplier. The
     sub-header search runs from the block start over ``LEDGER_BLOCK_WIDTH``

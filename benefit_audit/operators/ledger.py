@@ -62,7 +62,7 @@ def resolved_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def ledger_rows(key_rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Expected amounts per ledger row and resolved supplier block (P5, E4)."""
+    """Expected amounts per ledger row and resolved supplier block."""
     per_file = resolved_blocks(blocks)
     cells = F.col("cells")
     return (

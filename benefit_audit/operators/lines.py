@@ -109,7 +109,7 @@ def invoice_rows(layouts: DataFrame, grids: DataFrame, suppliers=BUILT_IN_SUPPLI
 
 
 def employee_totals(rows: DataFrame) -> DataFrame:
-    """Kept lines summed per file and employee, with an unreadable-amount flag (A1).
+    """Kept lines summed per file and employee, with an unreadable-amount flag.
 
     One pass over the rows serves both the totals and the per-file checks:
     ``file_line_flags`` and ``clean_totals`` read this much smaller table.

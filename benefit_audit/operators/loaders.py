@@ -1,6 +1,6 @@
 """Per-employee invoice totals per supplier, and the plug-in point for new layouts.
 
-Every loader returns the same four contract columns (``employee_id,
+Every loader returns the same four required columns (``employee_id,
 billed_deduction, billed_cost, covered_lives``), one row per employee and
 cycle, so the matching stage never depends on a supplier's layout.
 """
@@ -29,7 +29,7 @@ def loader_totals(totals_by_file: DataFrame, invoice_status: DataFrame, winners:
 
 
 def validate_totals(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Check the four contract columns and their types; keep ``keys`` in front."""
+    """Check the four required columns and their types; keep ``keys`` in front."""
     body = require_columns(df, INVOICE_TOTALS, "invoice loader output")
     if keys:
         return df.select(*keys, *body.columns)
@@ -46,10 +46,10 @@ def assert_one_row_per_employee(df: DataFrame, keys: list[str]) -> None:
 def load_custom_invoices(
     rows: DataFrame, transform: Callable[[DataFrame], DataFrame], keys: list[str] | None = None
 ) -> DataFrame:
-    """Plug in a supplier with its own layout (X2).
+    """Plug in a supplier with its own layout.
 
     ``transform`` turns the supplier's sheet rows into per-employee totals; its
-    output is checked against the contract columns before anything uses it.
+    output is checked against the required columns before anything uses it.
     """
     keys = keys if keys is not None else ["run_id"]
     out = rows.transform(transform)

@@ -16,12 +16,12 @@ from ..schemas import MONEY, TOLERANCE
 
 
 def difference(billed: Column, expected: Column) -> Column:
-    """Billed minus expected, rounded half to even to 4 places (P6)."""
+    """Billed minus expected, rounded half to even to 4 places."""
     return F.bround(billed - expected, 4).cast(MONEY)
 
 
 def classify(diff: Column, expected: Column, billed: Column, tolerance: Column) -> Column:
-    """The four ordered status rules (P7). Status follows values, not presence."""
+    """The four ordered status rules. Status follows values, not presence."""
     return (
         F.when(F.abs(diff) <= tolerance, F.lit(STATUS_OK))
         .when(expected == 0, F.lit(STATUS_INVOICE_ONLY))
@@ -36,7 +36,7 @@ def reconcile(
     keys: list[str],
     tolerance: Column | None = None,
 ) -> DataFrame:
-    """Full outer match of ledger rows with invoice totals on ``keys + employee_id`` (E5).
+    """Full outer match of ledger rows with invoice totals on ``keys + employee_id``.
 
     ``ledger`` has ``keys, employee_id, employee_name, expected_*``; ``totals``
     has ``keys, employee_id, billed_deduction, billed_cost, covered_lives``.

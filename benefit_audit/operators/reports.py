@@ -11,7 +11,7 @@ from ..schemas import MONEY_SUM, RESULT_COLUMNS, TOLERANCE
 
 
 def supplier_summary(results: DataFrame, tolerance: str = "0.05", keys: list[str] | None = None) -> DataFrame:
-    """Per cycle and supplier: counts, totals, net difference and two alerts (A2, A3)."""
+    """Per cycle and supplier: counts, totals, net difference and two alerts."""
     keys = keys or ["run_id", "supplier_id"]
     ok = F.col("status") == STATUS_OK
     out = results.groupBy(*keys).agg(
@@ -30,7 +30,7 @@ def supplier_summary(results: DataFrame, tolerance: str = "0.05", keys: list[str
 
 
 def divergence_report(results: DataFrame) -> DataFrame:
-    """Every non-OK row, repeats included (P8)."""
+    """Every non-OK row, repeats included."""
     return results.where(F.col("status") != STATUS_OK).select(
         "run_id",
         "supplier_id",
@@ -61,7 +61,7 @@ def summary_display(summary: DataFrame, latest_requests: DataFrame, suppliers=BU
 
 
 def divergence_display(divergences: DataFrame, suppliers=BUILT_IN_SUPPLIERS) -> DataFrame:
-    """The divergence list with formatted amounts and human status labels (F6)."""
+    """The divergence list with formatted amounts and human status labels."""
     return divergences.select(
         "run_id",
         display_name_expr(F.col("supplier_id"), suppliers).alias("supplier_name"),
@@ -150,7 +150,7 @@ def spot_check_sample(results: DataFrame, fraction: float = 0.01, seed: int = 17
 
 
 def export_rows(results: DataFrame, requests: DataFrame, suppliers=BUILT_IN_SUPPLIERS) -> DataFrame:
-    """Result rows tagged with the supplier's display name and the request's period (U1, F7).
+    """Result rows tagged with the supplier's display name and the request's period.
 
     ``requests`` holds one row per exported cycle: ``run_id, report_date_used``.
     """

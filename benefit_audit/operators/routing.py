@@ -14,7 +14,7 @@ from ..functions.periods import month_end
 
 def slot_expr(file_name: Column, suppliers=BUILT_IN_SUPPLIERS) -> Column:
     """Ledger if the lower-cased name holds every ledger word; else the first
-    supplier, by priority, whose words all occur; else null (S4, S5)."""
+    supplier, by priority, whose words all occur; else null."""
     n = F.lower(file_name)
 
     def has_all(words):
@@ -36,7 +36,7 @@ def route_files(intake: DataFrame, suppliers=BUILT_IN_SUPPLIERS) -> DataFrame:
 
 
 def latest_file_per_slot(routed: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """One winning file per (keys, slot): greatest arrived_at, then greatest path (S7).
+    """One winning file per (keys, slot): greatest arrived_at, then greatest path.
 
     ``keys`` defaults to ``run_id``; request processing passes its own scope.
     """
@@ -55,7 +55,7 @@ def latest_file_per_slot(routed: DataFrame, keys: list[str] | None = None) -> Da
 
 
 def cycle_readiness(routed: DataFrame, keys: list[str] | None = None, suppliers=BUILT_IN_SUPPLIERS) -> DataFrame:
-    """Per cycle: supplier slots present, ledger present, unrecognized files, ready (S8)."""
+    """Per cycle: supplier slots present, ledger present, unrecognized files, ready."""
     keys = keys or ["run_id"]
     slot = F.col("slot")
     invoice_slots = sum(
@@ -73,7 +73,7 @@ def cycle_readiness(routed: DataFrame, keys: list[str] | None = None, suppliers=
 
 
 def unrecognized_files(routed: DataFrame) -> DataFrame:
-    """Files no routing rule accepts (S6)."""
+    """Files no routing rule accepts."""
     return routed.where(F.col("slot").isNull()).select("file_id", "run_id", "file_name", "arrived_at")
 
 

@@ -527,7 +527,7 @@ def spot_check_sample(spark: SparkSession, folder: str, seed: int = 17) -> DataF
 
 
 def custom_supplier_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    """A plug-in supplier layout read through the same four-column contract.
+    """A plug-in supplier layout read through the same four required columns.
 
     The example plug-in reads the cooperative's invoice sheet by its own rule
     (every numeric line counts, whatever its deduction), showing that a new
