@@ -42,25 +42,13 @@ LEDGER_CODES = (
 NO_SUPPLIER_SUCCEEDED = "NO_SUPPLIER_SUCCEEDED"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over every task slot when the scan yields fewer splits.
-
-    A large table read from many files already has more splits than slots and
-    is left alone; a table held in a few large row groups would otherwise be
-    processed by one or two tasks.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 class FileAudit:
     """Per-file artifacts for the routed files in ``routed``.
 
-    Small per-file tables (headers, layouts, per-employee totals, ledger rows,
-    statuses) are staged through ``stage`` so each is computed once and later
-    stages plan against the staged table rather than its lineage.
+    The tables that need a pass over the grid (headers, ledger blocks,
+    per-employee totals, ledger rows) are staged through ``stage`` so each is
+    computed once and later stages plan against the staged table rather than
+    its lineage; cheap projections of them (layouts, flags, statuses) are not.
     """
 
     def __init__(self, routed: DataFrame, grids: Grids, stage: Stager, suppliers=BUILT_IN_SUPPLIERS):
@@ -70,7 +58,7 @@ class FileAudit:
         self.suppliers = suppliers
         sheets = sorted({s.sheet for s in suppliers} | {LEDGER_SHEET})
         # Only the sheets some slot needs; this filter reaches the Parquet scan.
-        self.rows = spread(grids.rows.where(F.col("sheet").isin(*sheets)))
+        self.rows = grids.rows.where(F.col("sheet").isin(*sheets))
 
     @cached_property
     def readable(self) -> DataFrame:
@@ -84,7 +72,7 @@ class FileAudit:
 
     @cached_property
     def invoice_layouts(self) -> DataFrame:
-        return self.stage(layout.resolve_invoice_layouts(self.headers, self.suppliers), "invoice_layouts")
+        return layout.resolve_invoice_layouts(self.headers, self.suppliers)
 
     @cached_property
     def ledger_blocks(self) -> DataFrame:
@@ -101,7 +89,7 @@ class FileAudit:
 
     @cached_property
     def line_flags(self) -> DataFrame:
-        return self.stage(lines.file_line_flags(self.employee_totals), "line_flags")
+        return lines.file_line_flags(self.employee_totals)
 
     @cached_property
     def totals_by_file(self) -> DataFrame:
@@ -140,7 +128,7 @@ class FileAudit:
             .when(F.coalesce("bad_number", F.lit(False)), F.lit("BAD_NUMBER"))
             .when(F.coalesce("kept_lines", F.lit(0)) == 0, F.lit("EMPTY_INVOICE"))
         )
-        return self.stage(j.select("file_id", code.alias("code")), "invoice_status")
+        return j.select("file_id", code.alias("code"))
 
     @cached_property
     def ledger_status(self) -> DataFrame:
@@ -173,7 +161,7 @@ class FileAudit:
             )
             .when(F.coalesce("key_rows", F.lit(0)) == 0, F.lit("EMPTY_LEDGER"))
         )
-        return self.stage(j.select("file_id", "supplier_id", code.alias("code")), "ledger_status")
+        return j.select("file_id", "supplier_id", code.alias("code"))
 
 
 class ScopedAudit:

@@ -44,7 +44,11 @@ class Workspace:
         self.spark = spark
         self.folder = folder
         self.suppliers = suppliers
-        self.stage = Stager(spark)
+
+    @cached_property
+    def stage(self) -> Stager:
+        """Stages named after the input snapshot, shared by every job over the same inputs."""
+        return Stager(self.spark, storage.job_dir(self.spark, "stage", self.snapshot), reuse=True)
 
     @cached_property
     def intake(self) -> DataFrame:
@@ -60,12 +64,12 @@ class Workspace:
 
     @cached_property
     def cycle(self) -> CycleAudit:
-        return CycleAudit(self.routed, self.grids, self.stage, self.suppliers)
+        return CycleAudit(self.routed, self.grids, self.stage.sub("cycle"), self.suppliers)
 
     @cached_property
     def all_files(self) -> FileAudit:
         """Per-file artifacts of every routed file, winning or not."""
-        return FileAudit(self.routed, self.grids, self.stage, self.suppliers)
+        return FileAudit(self.routed, self.grids, self.stage.sub("all_files"), self.suppliers)
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -77,6 +81,7 @@ class Workspace:
             self.spark,
             tables.table_path(self.folder, "intake_files"),
             tables.table_path(self.folder, "sheet_rows"),
+            tables.table_path(self.folder, "audit_requests"),
         )
 
     def audit_tables(self) -> tuple[DataFrame, DataFrame]:
@@ -361,8 +366,9 @@ def export_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_exports(ws: Workspace, out: str) -> DataFrame:
-    wanted = ws.stage(requests.latest_request(ws.requests).where(F.col("export_results")), "export_requests")
-    audit = RequestAudit(wanted, ws.routed, ws.grids, ws.stage, ws.suppliers)
+    stage = ws.stage.sub("export")
+    wanted = stage(requests.latest_request(ws.requests).where(F.col("export_results")), "export_requests")
+    audit = RequestAudit(wanted, ws.routed, ws.grids, stage, ws.suppliers)
     rows = reports.export_rows(audit.request_results.drop("request_id"), wanted, ws.suppliers)
     storage.overwrite_partitions(rows, out, ["period", "run_id"])
     written = ws.spark.read.schema(rows.schema).parquet(out) if storage.exists(ws.spark, out) else rows.limit(0)
@@ -375,8 +381,7 @@ def write_exports(ws: Workspace, out: str) -> DataFrame:
 def process_audit_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Run every distinct request against the files its cycle had when it was made."""
     ws = Workspace(spark, folder)
-    out = storage.job_dir(spark, "requests", ws.snapshot + "-" + storage.snapshot_key(
-        spark, tables.table_path(folder, "audit_requests")))
+    out = storage.job_dir(spark, "requests", ws.snapshot)
     return RequestProcessor(spark, ws.requests, ws.routed, ws.grids, out, batches=1, suppliers=ws.suppliers).run()
 
 
@@ -388,8 +393,7 @@ def resume_request_processing(spark: SparkSession, folder: str, out: str | None
     """
     ws = Workspace(spark, folder)
     if out is None:
-        out = storage.job_dir(spark, "requests-batched", ws.snapshot + "-" + storage.snapshot_key(
-            spark, tables.table_path(folder, "audit_requests")))
+        out = storage.job_dir(spark, "requests-batched", ws.snapshot)
     return RequestProcessor(spark, ws.requests, ws.routed, ws.grids, out, batches=batches, suppliers=ws.suppliers).run()
 
 

@@ -93,13 +93,23 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 class Stager:
     """Writes intermediate tables under one folder of the shared work area and
     reads them back, cutting lineage so later stages plan against a small,
-    already-computed table instead of re-planning its whole history."""
+    already-computed table instead of re-planning its whole history.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    With ``reuse``, a table already completely written under the same name is
+    read instead of recomputed; the folder must then be named after the
+    inputs it was computed from (see ``snapshot_key``).
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, reuse: bool = False):
         self.spark = spark
         self.root = root or job_dir(spark, "stage", uuid.uuid4().hex)
+        self.reuse = reuse
+
+    def sub(self, name: str) -> "Stager":
+        return Stager(self.spark, f"{self.root}/{name}", self.reuse)
 
     def __call__(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        if not (self.reuse and is_complete(self.spark, path)):
+            df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
