@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..catalog import BUILT_IN_SUPPLIERS, DEFAULT_TOLERANCE, LEDGER_SLOT, supplier_ids
+from ..catalog import BUILT_IN_SUPPLIERS, DEFAULT_TOLERANCE
 from ..schemas import TOLERANCE
 from . import routing
 
@@ -60,23 +60,10 @@ def stale_results(requests: DataFrame, routed: DataFrame) -> DataFrame:
     )
 
 
-def request_files(requests: DataFrame, routed: DataFrame) -> DataFrame:
-    """Each request with the files its cycle had when it was made."""
-    return requests.select("request_id", "run_id", "requested_at", "tolerance_used").join(
-        routed, "run_id"
-    ).where(F.col("arrived_at") <= F.col("requested_at"))
-
-
 def request_backlog(requests: DataFrame, routed: DataFrame, suppliers=BUILT_IN_SUPPLIERS) -> DataFrame:
     """Requests whose cycle lacked a ledger or any invoice when requested."""
-    seen = request_files(requests, routed)
-    slot = F.col("slot")
-    at_request = seen.groupBy("request_id").agg(
-        F.coalesce(F.max(slot == LEDGER_SLOT), F.lit(False)).alias("has_ledger"),
-        sum(
-            (F.max(F.when(slot == s, 1).otherwise(0)) for s in supplier_ids(suppliers)), F.lit(0)
-        ).cast("int").alias("invoice_slots"),
-    )
+    winners = routing.winners_as_of(routed, requests.select("request_id", "run_id", "requested_at"), suppliers)
+    at_request = routing.readiness_of_winners(winners, ["request_id"], suppliers).drop("ready")
     later = routing.cycle_readiness(routed, suppliers=suppliers).select(
         "run_id", F.col("ready").alias("ready_later")
     )
@@ -142,3 +129,33 @@ LEFT JOIN seen AS s ON s.request_id = q.request_id
 LEFT JOIN later AS l ON l.run_id = q.run_id
 WHERE NOT coalesce(s.has_ledger, false) OR coalesce(s.invoice_slots, 0) < 1
 """
+
+
+def late_file_alerts(files: DataFrame, requests: DataFrame) -> DataFrame:
+    """Routed files that arrived after at least one request of their cycle.
+
+    ``files``: ``file_id, run_id, slot, arrived_at``; ``requests``: distinct
+    ``request_id, run_id, requested_at``. One timeline per cycle, files before
+    requests at equal times (a request counts only if strictly earlier), with a
+    running count and latest time of the requests seen so far.
+    """
+    events = files.select(
+        "file_id", "run_id", "slot", F.col("arrived_at").alias("_t"), F.lit(0).alias("_order"),
+        F.lit(None).cast("timestamp").alias("_req"),
+    ).unionByName(
+        requests.select(
+            F.lit(None).cast("bigint").alias("file_id"), "run_id", F.lit(None).cast("string").alias("slot"),
+            F.col("requested_at").alias("_t"), F.lit(1).alias("_order"), F.col("requested_at").alias("_req"),
+        )
+    )
+    timeline = (
+        Window.partitionBy("run_id").orderBy("_t", "_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        events.withColumn("requests_before", F.count("_req").over(timeline))
+        .withColumn("last_request_before", F.max("_req").over(timeline))
+        .where((F.col("_order") == 0) & (F.col("requests_before") > 0))
+        .select(
+            "file_id", "run_id", "slot", F.col("_t").alias("arrived_at"), "requests_before", "last_request_before"
+        )
+    )

@@ -5,7 +5,7 @@ All of these read file metadata only; the workbook bytes are never touched.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..catalog import BUILT_IN_SUPPLIERS, LEDGER_KEYWORDS, LEDGER_SLOT
@@ -192,3 +192,65 @@ FROM (
 ) AS dated
 WHERE epoch_us(arrived_at) - epoch_us(month_end) > 864000000000
 """
+
+
+def winners_as_of(routed: DataFrame, moments: DataFrame, suppliers=BUILT_IN_SUPPLIERS) -> DataFrame:
+    """For each moment (``request_id, run_id, requested_at``), the winning file of every
+    slot among the cycle's files that had arrived by then.
+
+    An as-of join without pairing rows: files and moments share one timeline per
+    (cycle, slot), files first at equal times, and a running maximum of
+    ``(arrived_at, path)`` and a running file count give each moment its winner
+    and candidate count. Slots with no file yet give no row.
+    """
+    slots = [LEDGER_SLOT] + [s.supplier_id for s in suppliers]
+    best = F.struct("arrived_at", "path", "file_id", "file_name")
+    files = routed.where(F.col("slot").isNotNull()).select(
+        "run_id",
+        "slot",
+        F.col("arrived_at").alias("_t"),
+        F.lit(0).alias("_order"),
+        best.alias("_file"),
+        F.lit(None).cast("bigint").alias("request_id"),
+    )
+    marks = moments.select(
+        "run_id",
+        F.explode(F.array(*[F.lit(s) for s in slots])).alias("slot"),
+        F.col("requested_at").alias("_t"),
+        F.lit(1).alias("_order"),
+        F.lit(None).cast(files.schema["_file"].dataType).alias("_file"),
+        "request_id",
+    )
+    timeline = (
+        Window.partitionBy("run_id", "slot")
+        .orderBy("_t", "_order")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        files.unionByName(marks)
+        .withColumn("_best", F.max("_file").over(timeline))
+        .withColumn("candidates", F.count("_file").over(timeline))
+        .where((F.col("_order") == 1) & F.col("_best").isNotNull())
+        .select(
+            "request_id",
+            "run_id",
+            "slot",
+            F.col("_best.file_id").alias("file_id"),
+            F.col("_best.file_name").alias("file_name"),
+            F.col("_best.arrived_at").alias("arrived_at"),
+            "candidates",
+        )
+    )
+
+
+def readiness_of_winners(winners: DataFrame, keys: list[str], suppliers=BUILT_IN_SUPPLIERS) -> DataFrame:
+    """``has_ledger``, ``invoice_slots`` and ``ready`` from one winner row per present slot."""
+    slot = F.col("slot")
+    return (
+        winners.groupBy(*keys)
+        .agg(
+            F.max(slot == LEDGER_SLOT).alias("has_ledger"),
+            F.count_if(slot.isin(*[s.supplier_id for s in suppliers])).cast("int").alias("invoice_slots"),
+        )
+        .withColumn("ready", F.col("has_ledger") & (F.col("invoice_slots") >= 1))
+    )

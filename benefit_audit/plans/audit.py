@@ -168,7 +168,8 @@ class ScopedAudit:
     """Winners, readiness, errors and results for each scope.
 
     ``scope_files`` holds routed file rows (``file_id, path, file_name,
-    arrived_at, slot``) tagged with the ``keys`` columns. ``tolerance`` names a
+    arrived_at, slot``) tagged with the ``keys`` columns; a subclass that
+    derives winners and readiness another way may pass None. ``tolerance`` names a
     key column holding each scope's tolerance, or is None for the default.
     """
 

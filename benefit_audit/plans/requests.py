@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from ..catalog import BUILT_IN_SUPPLIERS, STATUS_OK
 from ..operators import routing
-from ..operators.requests import request_files
 from ..schemas import RESULT_COLUMNS
 from ..sources import storage
 from ..sources.grids import Grids
@@ -57,11 +56,17 @@ class RequestAudit(ScopedAudit):
 
     def __init__(self, requests: DataFrame, routed: DataFrame, grids: Grids, stage: Stager, suppliers=BUILT_IN_SUPPLIERS):
         self.requests = requests
-        scope_files = stage(request_files(requests, routed), "request_files")
-        winners = stage(routing.latest_file_per_slot(scope_files, REQUEST_KEYS), "request_winners")
+        moments = requests.select("request_id", "run_id", "requested_at")
+        winners = stage(
+            routing.winners_as_of(routed, moments, suppliers).join(
+                requests.select("request_id", "tolerance_used"), "request_id"
+            ),
+            "request_winners",
+        )
         interest = routed.join(winners.select("file_id").distinct(), "file_id", "left_semi")
-        super().__init__(FileAudit(interest, grids, stage, suppliers), scope_files, REQUEST_KEYS, "tolerance_used")
+        super().__init__(FileAudit(interest, grids, stage, suppliers), None, REQUEST_KEYS, "tolerance_used")
         self.__dict__["winners"] = winners
+        self.__dict__["readiness"] = routing.readiness_of_winners(winners, REQUEST_KEYS, suppliers)
 
     @cached_property
     def request_results(self) -> DataFrame:

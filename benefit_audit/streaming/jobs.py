@@ -62,7 +62,8 @@ EVENT_SCHEMA = (
     "request_id bigint, requested_at timestamp"
 )
 ALERT_SCHEMA = (
-    "file_id bigint, run_id string, slot string, arrived_at timestamp, request_id bigint, requested_at timestamp"
+    "file_id bigint, run_id string, slot string, arrived_at timestamp, requests_before bigint, "
+    "last_request_before timestamp"
 )
 
 
@@ -238,32 +239,21 @@ def stream_late_file_alerts(
         "_key", F.coalesce(F.col("file_id"), F.col("request_id"))
     ).dropDuplicates(["kind", "_key"]).drop("_key")
 
+    alerts = CycleLog(spark, f"{out_dir}/alerts", ALERT_SCHEMA)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = out_dir
         storage.write_table(batch, f"{out}/events/batch={batch_id}")
-        seen = spark.read.schema(EVENT_SCHEMA).parquet(*_batches_up_to(spark, f"{out}/events", batch_id))
-        new = spark.read.schema(EVENT_SCHEMA).parquet(f"{out}/events/batch={batch_id}")
-        pairs = _pairs(new.where("kind = 'file'"), seen.where("kind = 'request'")).unionByName(
-            _pairs(seen.where("kind = 'file'"), new.where("kind = 'request'"))
+        stage = Stager(spark, f"{out}/_stage/batch={batch_id}")
+        touched = stage(batch.select("run_id").distinct(), "touched")
+        seen = (
+            spark.read.schema(EVENT_SCHEMA)
+            .parquet(*_batches_up_to(spark, f"{out}/events", batch_id))
+            .join(touched, "run_id", "left_semi")
         )
-        storage.write_table(pairs, f"{out}/pairs/batch={batch_id}")
+        files = seen.where("kind = 'file'").dropDuplicates(["file_id"])
+        reqs = seen.where("kind = 'request'").select("request_id", "run_id", "requested_at").dropDuplicates(["request_id"])
+        alerts.write(request_ops.late_file_alerts(files, reqs), touched, batch_id)
 
     _run(events, out_dir, "append", handle)
-    done = _batches_up_to(spark, f"{out_dir}/pairs", 1 << 62)
-    if not done:
-        return spark.createDataFrame([], "file_id bigint, run_id string, slot string, arrived_at timestamp, "
-                                     "requests_before bigint, last_request_before timestamp")
-    pairs = spark.read.schema(ALERT_SCHEMA).parquet(*done).dropDuplicates(["file_id", "request_id"])
-    return pairs.groupBy("file_id", "run_id", "slot", "arrived_at").agg(
-        F.count_distinct("request_id").alias("requests_before"),
-        F.max("requested_at").alias("last_request_before"),
-    )
-
-
-def _pairs(files: DataFrame, reqs: DataFrame) -> DataFrame:
-    return (
-        files.select("file_id", "run_id", "slot", "arrived_at")
-        .join(reqs.select("run_id", "request_id", "requested_at"), "run_id")
-        .where(F.col("requested_at") < F.col("arrived_at"))
-        .select("file_id", "run_id", "slot", "arrived_at", "request_id", "requested_at")
-    )
+    return alerts.current()
