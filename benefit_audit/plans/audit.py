@@ -173,8 +173,17 @@ class ScopedAudit:
     key column holding each scope's tolerance, or is None for the default.
     """
 
-    def __init__(self, files: FileAudit, scope_files: DataFrame, keys: list[str], tolerance: str | None = None):
+    def __init__(
+        self,
+        files: FileAudit,
+        scope_files: DataFrame | None,
+        keys: list[str],
+        tolerance: str | None = None,
+        stage: Stager | None = None,
+    ):
         self.files = files
+        # Scope tables go to the scope's own stage folder: per-file tables may be shared.
+        self.stage = stage or files.stage
         self.scope_files = scope_files
         self.keys = keys
         self.tolerance = tolerance
@@ -217,7 +226,7 @@ class ScopedAudit:
             )
             .withColumn("code", F.coalesce("invoice_code", "ledger_code"))
         )
-        return self.files.stage(pairs, "pairs")
+        return self.stage(pairs, "pairs")
 
     @cached_property
     def errors(self) -> DataFrame:
@@ -275,7 +284,7 @@ class CycleAudit(ScopedAudit):
         routed = stage(routed, "routed")
         winners = stage(routing.latest_file_per_slot(routed, keys), "winners")
         interest = routed.join(winners.select("file_id"), "file_id", "left_semi")
-        super().__init__(FileAudit(interest, grids, stage, suppliers), routed, keys)
+        super().__init__(FileAudit(interest, grids, stage, suppliers), routed, keys, stage=stage)
         self.__dict__["winners"] = winners
 
     @cached_property

@@ -368,7 +368,7 @@ def export_results(spark: SparkSession, folder: str) -> DataFrame:
 def write_exports(ws: Workspace, out: str) -> DataFrame:
     stage = ws.stage.sub("export")
     wanted = stage(requests.latest_request(ws.requests).where(F.col("export_results")), "export_requests")
-    audit = RequestAudit(wanted, ws.routed, ws.grids, stage, ws.suppliers)
+    audit = RequestAudit(wanted, ws.routed, ws.grids, stage, ws.suppliers, ws.all_files)
     rows = reports.export_rows(audit.request_results.drop("request_id"), wanted, ws.suppliers)
     storage.overwrite_partitions(rows, out, ["period", "run_id"])
     written = ws.spark.read.schema(rows.schema).parquet(out) if storage.exists(ws.spark, out) else rows.limit(0)
@@ -382,7 +382,9 @@ def process_audit_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Run every distinct request against the files its cycle had when it was made."""
     ws = Workspace(spark, folder)
     out = storage.job_dir(spark, "requests", ws.snapshot)
-    return RequestProcessor(spark, ws.requests, ws.routed, ws.grids, out, batches=1, suppliers=ws.suppliers).run()
+    return RequestProcessor(
+        spark, ws.requests, ws.routed, ws.grids, out, batches=1, suppliers=ws.suppliers, files=ws.all_files
+    ).run()
 
 
 def resume_request_processing(spark: SparkSession, folder: str, out: str | None = None, batches: int = 4) -> DataFrame:
@@ -394,7 +396,9 @@ def resume_request_processing(spark: SparkSession, folder: str, out: str | None
     ws = Workspace(spark, folder)
     if out is None:
         out = storage.job_dir(spark, "requests-batched", ws.snapshot)
-    return RequestProcessor(spark, ws.requests, ws.routed, ws.grids, out, batches=batches, suppliers=ws.suppliers).run()
+    return RequestProcessor(
+        spark, ws.requests, ws.routed, ws.grids, out, batches=batches, suppliers=ws.suppliers, files=ws.all_files
+    ).run()
 
 
 # --- across cycles ------------------------------------------------------------

@@ -54,7 +54,17 @@ REQUEST_ERROR_SCHEMA = "request_id bigint, run_id string, supplier_id string, st
 class RequestAudit(ScopedAudit):
     """Results and errors per request, over the files that arrived by ``requested_at``."""
 
-    def __init__(self, requests: DataFrame, routed: DataFrame, grids: Grids, stage: Stager, suppliers=BUILT_IN_SUPPLIERS):
+    def __init__(
+        self,
+        requests: DataFrame,
+        routed: DataFrame,
+        grids: Grids,
+        stage: Stager,
+        suppliers=BUILT_IN_SUPPLIERS,
+        files: FileAudit | None = None,
+    ):
+        """``files`` may be per-file work already staged for a superset of the
+        files these requests can pick; otherwise it is computed for exactly those."""
         self.requests = requests
         moments = requests.select("request_id", "run_id", "requested_at")
         winners = stage(
@@ -63,8 +73,10 @@ class RequestAudit(ScopedAudit):
             ),
             "request_winners",
         )
-        interest = routed.join(winners.select("file_id").distinct(), "file_id", "left_semi")
-        super().__init__(FileAudit(interest, grids, stage, suppliers), None, REQUEST_KEYS, "tolerance_used")
+        if files is None:
+            interest = routed.join(winners.select("file_id").distinct(), "file_id", "left_semi")
+            files = FileAudit(interest, grids, stage, suppliers)
+        super().__init__(files, None, REQUEST_KEYS, "tolerance_used", stage=stage)
         self.__dict__["winners"] = winners
         self.__dict__["readiness"] = routing.readiness_of_winners(winners, REQUEST_KEYS, suppliers)
 
@@ -126,8 +138,10 @@ class RequestProcessor:
         out_dir: str,
         batches: int = 4,
         suppliers=BUILT_IN_SUPPLIERS,
+        files: FileAudit | None = None,
     ):
         self.spark = spark
+        self.files = files
         self.requests = requests.withColumn("batch", F.pmod(F.xxhash64("request_id"), F.lit(batches)).cast("int"))
         self.routed = routed
         self.grids = grids
@@ -148,7 +162,7 @@ class RequestProcessor:
     def run_batch(self, batch: int) -> None:
         stage = Stager(self.spark, f"{self.out_dir}/_stage/batch={batch}")
         reqs = stage(self.requests.where(F.col("batch") == batch).drop("batch"), "requests")
-        audit = RequestAudit(reqs, self.routed, self.grids, stage, self.suppliers)
+        audit = RequestAudit(reqs, self.routed, self.grids, stage, self.suppliers, self.files)
         tag = F.lit(batch).alias("batch")
         results = audit.request_results
         errors = audit.request_errors
