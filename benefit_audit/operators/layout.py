@@ -157,9 +157,11 @@ def resolve_ledger_blocks(headers: DataFrame, grids: DataFrame, suppliers=BUILT_
     columns and may run into the next block, as the layout rules allow.
     """
     ledgers = headers.where((F.col("slot") == LEDGER_SLOT) & F.col("header_row").isNotNull())
-    sub_rows = grids.where(F.col("sheet") == LEDGER_SHEET).select(
-        "file_id", F.col("row_no").alias("_sub_row"), F.col("cells").alias("sub_cells")
-    )
+    # A row without the word "fatura" resolves no block, exactly like a missing row,
+    # so only rows holding it need to reach the join.
+    sub_rows = grids.where(
+        (F.col("sheet") == LEDGER_SHEET) & _row_text(F.col("cells")).contains(LEDGER_SUBHEADERS[0])
+    ).select("file_id", F.col("row_no").alias("_sub_row"), F.col("cells").alias("sub_cells"))
     with_sub = ledgers.withColumn("_sub_row", F.col("header_row") + 1).join(
         sub_rows, ["file_id", "_sub_row"], "left"
     )

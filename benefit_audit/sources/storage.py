@@ -112,4 +112,4 @@ class Stager:
         path = f"{self.root}/{name}"
         if not (self.reuse and is_complete(self.spark, path)):
             df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
