@@ -169,7 +169,7 @@ def employer_scorecard(results: DataFrame, errors: DataFrame) -> DataFrame:
         F.when(F.coalesce("result_rows", F.lit(0)) > 0, F.col("divergent_rows") / F.col("result_rows"))
         .cast("double")
         .alias("divergence_rate"),
-        F.coalesce("net_total", F.lit(0).cast(MONEY_SUM)).alias("net_total"),
+        "net_total",
     )
 
 
