@@ -16,6 +16,9 @@ from . import storage, tables
 from .workbooks import decode_contents, decode_status, decoded_rows
 
 
+DECODE_BATCH_FILES = 64
+
+
 def stage_decoded(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Decode every stored workbook of ``folder`` into a staged table and read it back.
 
@@ -33,7 +36,14 @@ def stage_decoded(spark: SparkSession, folder: str, target: str | None = None) -
         spread = contents.repartition(
             max(spark.sparkContext.defaultParallelism, 1), "file_id"
         )
-        storage.write_table(decode_contents(spread), target)
+        # Whole files travel to Python in Arrow batches; bound a batch by file
+        # count so a task never holds thousands of workbooks at once.
+        previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(DECODE_BATCH_FILES))
+        try:
+            storage.write_table(decode_contents(spread), target)
+        finally:
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
     return spark.read.parquet(target)
 
 
