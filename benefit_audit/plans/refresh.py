@@ -11,7 +11,6 @@ cycles keep their rows; nothing is rewritten for them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..catalog import BUILT_IN_SUPPLIERS
 from ..operators import routing
