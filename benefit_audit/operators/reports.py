@@ -106,23 +106,34 @@ def largest_divergences(divergences: DataFrame, n: int = 20, spread: int = 64) -
     """Per supplier, rows whose rank by absolute difference is at most ``n``, ties included.
 
     A row's rank is 1 plus the count of its supplier's rows with a strictly
-    greater absolute difference. Ranking runs in two steps so no task holds a
-    whole supplier: first within ``spread`` hash buckets per supplier (a row
-    in the global top ``n`` is always in its bucket's top ``n``), then over the
-    survivors, at most ``spread * n`` rows per supplier plus ties.
+    greater absolute difference. No task sorts a whole supplier:
+
+    1. rows are ranked within ``spread`` hash buckets per supplier and only a
+       bucket's top ``n`` survive (a row in the global top ``n`` is always in
+       its bucket's top ``n``, and so is every row above it);
+    2. the survivors' distinct magnitudes - at most ``spread * n`` per
+       supplier, however many rows tie - get their rank from a running count;
+    3. survivors are joined to the ranks of their magnitude.
     """
     mag = F.abs(F.col("difference"))
     bucket = F.pmod(F.xxhash64("run_id", "employee_id", "employee_name", "difference", "status"), F.lit(spread))
-    local = (
+    survivors = (
         divergences.withColumn("_mag", mag)
         .withColumn("_bucket", bucket)
         .withColumn("_local", F.rank().over(Window.partitionBy("supplier_id", "_bucket").orderBy(F.col("_mag").desc())))
         .where(F.col("_local") <= n)
     )
-    ranked = local.withColumn("rank", F.rank().over(Window.partitionBy("supplier_id").orderBy(F.col("_mag").desc())))
-    return ranked.where(F.col("rank") <= n).select(
+    above = Window.partitionBy("supplier_id").orderBy(F.col("_mag").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (
+        survivors.groupBy("supplier_id", "_mag")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("rank", (F.coalesce(F.sum("_rows").over(above), F.lit(0)) + 1).cast("int"))
+        .where(F.col("rank") <= n)
+        .select("supplier_id", "_mag", "rank")
+    )
+    return survivors.join(ranks, ["supplier_id", "_mag"]).select(
         "supplier_id",
-        F.col("rank").cast("int").alias("rank"),
+        "rank",
         "run_id",
         "employee_id",
         "employee_name",
