@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import Stager
 from ..sources.tables import read_table
-from . import decontamination, mixing, sharding, simhash, toxicity
+from . import decontamination, mixing, sharding, simhash, toxicity, vectors
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +72,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     score = toxicity.toxicity_score(toxicity.fit(docs, labels))("text")
     scored = docs.select("doc_id", F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of each embedding to others of its label with a cosine of 0.93 or more, and the group they form."""
+    found = vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"), cosine=0.93)
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
