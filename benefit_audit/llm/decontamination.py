@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.storage import Stager
 from .columns import unused_name
 
 # Bytes that are not part of a word become blanks; A-Z become a-z.
@@ -144,10 +145,11 @@ def find_items(
     windows the next automaton scans the documents again and adds to what the
     earlier ones found.
     """
+    stage = Stager(docs.sparkSession)
     out = docs.withColumn(found, F.lit(None).cast(FOUND))
     for number, block in enumerate(item_blocks(items, item_id, item_text, window, block_words)):
         if number:
-            out = out.checkpoint()
+            out = stage(out, f"scan-{number}")
         model = docs.sparkSession.sparkContext.broadcast(block)
         out = out.withColumn(found, _search(model)(F.col(text).cast("binary"), F.col(found)))
     return out

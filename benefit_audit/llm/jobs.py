@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import Stager
 from ..sources.tables import read_table
-from . import decontamination, mixing, sharding, simhash, toxicity, vectors
+from . import credentials, decontamination, licences, mixing, sharding, simhash, toxicity, vectors, warc
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +78,57 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links of each embedding to others of its label with a cosine of 0.93 or more, and the group they form."""
     found = vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"), cosine=0.93)
     return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back: size, digest, and whether it repeats another page's payload."""
+    pages = read_table(spark, folder, "pages")
+    archives = warc.write_archives(pages, f"{Stager(spark).root}/archives", least_bytes=0)
+    page_id = dict(pages.dtypes)["page_id"]
+    return warc.read_archives(archives, with_data=False).select(
+        F.col("page_id").cast(page_id).alias("page_id"),
+        F.col("bytes_so_far").alias("payload_bytes"),
+        F.col("digest_so_far").alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast(page_id).alias("refers_to"),
+    )
+
+
+def _is_kind(kind: str):
+    return lambda span: span["kind"] == kind
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: counts and a digest of those in known forms, and the spans of all."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = credentials.find_secrets(docs, credentials.train(credentials.labelled_samples(docs)))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id",
+        *(
+            F.size(F.filter("secrets", _is_kind(kind))).cast("long").alias(f"n_{kind}")
+            for kind in credentials.PATTERNS
+        ),
+        F.sha2(written(known), 256).alias("base_sha256"),
+        written(F.col("secrets")).alias("spans"),
+    )
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence families each document states, confirmed by a template, and those only predicted."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = licences.find_licences(docs, licences.fit(docs))
+    confirmed = F.col("similarity") >= licences.CONFIRMED_FROM
+    stated = found.groupBy(F.col("doc_id").alias("of_doc")).agg(
+        F.array_sort(F.collect_set(F.when(confirmed, F.col("family")))).alias("licences"),
+        F.array_sort(F.collect_set(F.when(~confirmed, F.col("family")))).alias("unconfirmed"),
+        F.min("paragraph").alias("first_paragraph"),
+    )
+    none = F.array().cast("array<string>")
+    return docs.select("doc_id").join(stated, F.col("doc_id") == F.col("of_doc"), "left").select(
+        "doc_id",
+        F.coalesce("licences", none).alias("licences"),
+        F.coalesce("unconfirmed", none).alias("unconfirmed"),
+        "first_paragraph",
+    )
