@@ -8,6 +8,8 @@ long lineages.
 from __future__ import annotations
 
 import hashlib
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +28,15 @@ def work_dir(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir``, or from the SparkContext's checkpoint
     folder when that was set in code; an optional sub-folder may be named by
-    ``spark.benefit_audit.work_subdir``.
+    ``spark.benefit_audit.work_subdir``. A session on a local master, whose
+    executors share the machine's disk, gets a new temporary folder when none
+    is named; on a cluster that is an error.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and re.match(r"local(\[|$)", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="benefit-audit-"))
+        folder = context.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
