@@ -8,8 +8,7 @@ random strings are. Everything is written in Spark's own functions.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,8 @@ LEAST_ASSIGNED = 6
 CANDIDATE = r"(?=[0-9]*[A-Za-z_+/-])[A-Za-z0-9_+/-]{16,}"
 # Printable ASCII characters; the models know the pairs of these.
 CODES = 128
+# How many pairs the overall frequencies count for.
+BACKOFF = 10.0
 SPAN = "array<struct<start: int, kind_no: int, end: int, kind: string>>"
 
 
@@ -104,21 +105,21 @@ def pair_codes(string: Column) -> Column:
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every character pair: how much likelier after its first character in a random string.
 
-    Pairs start from a count of one half, so a pair never seen decides nothing
-    by itself.
+    Where few pairs begin with a character, its successors follow the overall
+    frequency of characters.
     """
     pairs = samples.select("random", F.explode(pair_codes(F.col("string"))).alias("pair")).groupBy("pair").agg(
         F.count_if("random").alias("random"), F.count_if(~F.col("random")).alias("ordinary")
     )
-    counts = {r["pair"]: (r["random"], r["ordinary"]) for r in pairs.collect()}  # at most CODES * CODES rows
-    used = {c for pair in counts for c in divmod(pair, CODES)}
-    ratios = [0.0] * (CODES * CODES)
-    for a in used:
-        sums = [sum(counts.get(a * CODES + b, (0, 0))[k] + 0.5 for b in used) for k in (0, 1)]
-        for b in used:
-            random, ordinary = (n + 0.5 for n in counts.get(a * CODES + b, (0, 0)))
-            ratios[a * CODES + b] = math.log(random / sums[0]) - math.log(ordinary / sums[1])
-    return ratios
+    logs = []
+    rows = pairs.collect()  # at most CODES * CODES
+    for kind in ("random", "ordinary"):
+        counts = np.zeros((CODES, CODES))
+        for r in rows:
+            counts[divmod(r["pair"], CODES)] = r[kind]
+        overall = (counts.sum(axis=0) + 0.5) / (counts.sum() + 0.5 * CODES)
+        logs.append(np.log((counts + BACKOFF * overall) / (counts.sum(axis=1, keepdims=True) + BACKOFF)))
+    return (logs[0] - logs[1]).ravel().tolist()
 
 
 def log_likelihood_ratio(string: Column, ratios: list[float]) -> Column:

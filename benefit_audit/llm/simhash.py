@@ -168,13 +168,14 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **o
     Rows without an id are kept, for they can't be told apart; of rows that
     repeat an id one is kept.
     """
-    found = near_duplicates(docs, doc_id, text, **options)
-    first = Stager(docs.sparkSession)(
-        found.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("copies")), "kept"
-    )
-    once, repeated = first.where("copies = 1"), first.where("copies > 1")
-    kept = docs.join(once, docs[doc_id] == once["doc_id"], "left_semi").unionByName(docs.where(F.col(doc_id).isNull()))
+    stage = Stager(docs.sparkSession)
+    found = stage(near_duplicates(docs, doc_id, text, **options), "groups")
+    # Most documents stay, so the join carries the ids of those that go.
+    gone = stage(found.where("doc_id != component_id").select("doc_id").distinct(), "gone")
+    kept = docs.join(gone, docs[doc_id] == gone["doc_id"], "left_anti")
+    repeated = stage(found.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated")
     if repeated.isEmpty():
         return kept
-    again = docs.join(repeated, docs[doc_id] == repeated["doc_id"], "left_semi").dropDuplicates([doc_id])
-    return kept.unionByName(again)
+    once = kept.join(repeated, docs[doc_id] == repeated["doc_id"], "left_anti")
+    again = kept.join(repeated, docs[doc_id] == repeated["doc_id"], "left_semi").dropDuplicates([doc_id])
+    return once.unionByName(again)
