@@ -14,7 +14,7 @@ Layers:
                  cleaning, loaders, matching, reports and trends.
 * ``plans``      whole jobs that wire operators together, one per report.
 * ``streaming``  Structured Streaming versions of intake, readiness, request
-                 processing and re-reconciliation.
+                 processing and running the audit again.
 """
 
 __all__ = ["catalog", "schemas"]

@@ -66,12 +66,13 @@ def is_truthy(cell: Column) -> Column:
 
 
 def is_numeric_nonzero(cell: Column) -> Column:
-    return is_numeric(cell) & F.coalesce(cell.num != 0, F.lit(False))
+    """A number other than zero that fits an employee key."""
+    return is_numeric(cell) & F.coalesce(cell.num != 0, F.lit(False)) & to_key(cell).isNotNull()
 
 
 def to_key(cell: Column) -> Column:
-    """Employee key: the numeric value truncated toward zero."""
-    return cell.num.cast("long")
+    """Employee key: the numeric value truncated toward zero; null beyond the range of keys."""
+    return cell.num.try_cast("long")
 
 
 def numeric_money(cell: Column) -> Column:

@@ -36,14 +36,18 @@ def period_from_index(index: Column) -> Column:
 
 def month_end(run_id: Column) -> Column:
     """Midnight UTC at the start of the month after the cycle's month."""
-    period = period_of(run_id)
-    first = F.make_timestamp(
-        F.substring(period, 3, 4).try_cast("int"),
-        F.substring(period, 1, 2).try_cast("int"),
+    after = period_from_index(month_index(period_of(run_id)) + 1)
+    return F.make_timestamp(
+        F.substring(after, 3, 4).try_cast("int"),
+        F.substring(after, 1, 2).try_cast("int"),
         F.lit(1),
         F.lit(0),
         F.lit(0),
         F.lit(0),
         F.lit("UTC"),
     )
-    return first + F.expr("INTERVAL 1 MONTH")
+
+
+def utc_date(at: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int"))

@@ -25,7 +25,9 @@ def loader_totals(totals_by_file: DataFrame, invoice_status: DataFrame, winners:
     out = totals_by_file.drop("run_id").join(files, "file_id").select(
         "run_id", "employee_id", "billed_deduction", "billed_cost", "covered_lives"
     )
-    return validate_totals(out, ["run_id"])
+    validated = validate_totals(out, ["run_id"])
+    assert_one_row_per_employee(validated, ["run_id"])
+    return validated
 
 
 def validate_totals(df: DataFrame, keys: list[str]) -> DataFrame:

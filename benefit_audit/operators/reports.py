@@ -143,10 +143,16 @@ def largest_divergences(divergences: DataFrame, n: int = 20, spread: int = 64) -
 
 
 def spot_check_sample(results: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """A Bernoulli sample of OK rows; the same seed over the same input gives the same rows."""
+    """A sample of OK rows; the same seed gives the same rows, however the input is split.
+
+    A row is drawn by a hash of the seed, its values and its number among identical rows.
+    """
+    copy = F.row_number().over(Window.partitionBy(*results.columns).orderBy(F.lit(0)))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *results.columns, "copy"), F.lit(1 << 30)) / (1 << 30)
     return (
         results.where(F.col("status") == STATUS_OK)
-        .where(F.rand(seed) < F.lit(fraction))
+        .withColumn("copy", copy)
+        .where(draw < fraction)
         .select(
             "run_id",
             "supplier_id",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..catalog import BUILT_IN_SUPPLIERS, DEFAULT_TOLERANCE
+from ..functions.periods import utc_date
 from ..schemas import TOLERANCE
 from . import routing
 
@@ -30,7 +31,7 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
             "requested_at",
             "requested_by",
             F.coalesce(F.col("tolerance"), F.lit(DEFAULT_TOLERANCE)).cast(TOLERANCE).alias("tolerance_used"),
-            F.coalesce(F.col("report_date"), F.to_date(F.col("requested_at"))).alias("report_date_used"),
+            F.coalesce(F.col("report_date"), utc_date(F.col("requested_at"))).alias("report_date_used"),
             "export_results",
         )
     )

@@ -260,27 +260,15 @@ def cost_share_by_supplier(totals: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_employees(totals: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """HyperLogLog++ estimate of distinct (employer, employee) per supplier and month.
+def approx_distinct_employees(totals: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct (employer, employee) per supplier and month by a theta sketch.
 
-    Groups whose estimate is under ``exact_below`` are recounted exactly over
-    their own rows only, so small counts are exact while large ones keep the
-    sketch's bounded memory.
+    A sketch keeps ``2 ** log_entries`` hashes: counts below that are exact, larger
+    ones are within about one percent.
     """
-    keyed = totals.select(
-        "supplier_id",
-        period_of(F.col("run_id")).alias("period"),
-        F.concat_ws("|", employer_of(F.col("run_id")), F.col("employee_id").cast("string")).alias("_who"),
-    )
-    est = keyed.groupBy("supplier_id", "period").agg(F.approx_count_distinct("_who", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("supplier_id", "period")
-    exact = (
-        keyed.join(small, ["supplier_id", "period"], "left_semi")
-        .groupBy("supplier_id", "period")
-        .agg(F.count_distinct("_who").alias("_exact"))
-    )
-    return est.join(exact, ["supplier_id", "period"], "left").select(
-        "supplier_id", "period", F.coalesce("_exact", "_est").cast("long").alias("employees_estimate")
+    who = F.concat_ws("|", employer_of(F.col("run_id")), F.col("employee_id").cast("string"))
+    return totals.groupBy("supplier_id", period_of(F.col("run_id")).alias("period")).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg(who, log_entries)).cast("long").alias("employees_estimate")
     )
 
 

@@ -13,12 +13,13 @@ scheduled audit job feeds downstream reports.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..catalog import BUILT_IN_SUPPLIERS, LEDGER_SLOT, expected_sheet_expr
+from ..catalog import BUILT_IN_SUPPLIERS, LEDGER_SLOT, expected_sheet_expr, supplier_catalog
 from ..operators import layout, ledger, lines, loaders, reports, requests, routing, trends
 from ..schemas import ERROR_COLUMNS, RESULT_COLUMNS
 from ..sources import storage, tables
@@ -77,12 +78,16 @@ class Workspace:
 
     @cached_property
     def snapshot(self) -> str:
-        return storage.snapshot_key(
-            self.spark,
-            tables.table_path(self.folder, "intake_files"),
-            tables.table_path(self.folder, "sheet_rows"),
-            tables.table_path(self.folder, "audit_requests"),
-        )
+        return self._key("intake_files", "sheet_rows", "audit_requests")
+
+    @cached_property
+    def intake_snapshot(self) -> str:
+        """Names the uploads only, for results that outlive a growing request feed."""
+        return self._key("intake_files", "sheet_rows")
+
+    def _key(self, *names: str) -> str:
+        paths = [tables.table_path(self.folder, n) for n in names]
+        return storage.snapshot_key(self.spark, *paths, rules=repr(self.suppliers))
 
     def audit_tables(self) -> tuple[DataFrame, DataFrame]:
         """The monthly audit's results (partitioned by cycle) and errors, written once per snapshot."""
@@ -125,6 +130,21 @@ class Workspace:
         )
 
 
+def supplier_catalog_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The registered suppliers by priority, with how they are recognised and the cycles that hold a file of theirs."""
+    ws = Workspace(spark, folder)
+    cycles = ws.routed.groupBy(F.col("slot").alias("supplier_id")).agg(F.count_distinct("run_id").alias("cycles"))
+    return supplier_catalog(spark, ws.suppliers).join(cycles, "supplier_id", "left").select(
+        "supplier_id",
+        "priority",
+        F.col("keywords").alias("routing_words"),
+        "ledger_label",
+        "sheet",
+        "display_name",
+        F.coalesce("cycles", F.lit(0)).cast("long").alias("cycles"),
+    )
+
+
 # --- intake -----------------------------------------------------------------
 
 
@@ -361,7 +381,8 @@ def export_results(spark: SparkSession, folder: str) -> DataFrame:
     by period and cycle, and a re-run replaces only the partitions it writes.
     """
     ws = Workspace(spark, folder)
-    out = storage.job_dir(spark, "exports", ws.snapshot)
+    # One export for each input folder, whatever its tables hold by now.
+    out = storage.job_dir(spark, "exports", hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16])
     return write_exports(ws, out)
 
 
@@ -372,30 +393,42 @@ def write_exports(ws: Workspace, out: str) -> DataFrame:
     rows = reports.export_rows(audit.request_results.drop("request_id"), wanted, ws.suppliers)
     storage.overwrite_partitions(rows, out, ["period", "run_id"])
     written = ws.spark.read.schema(rows.schema).parquet(out) if storage.exists(ws.spark, out) else rows.limit(0)
-    parts = wanted.select(
-        F.date_format("report_date_used", "MMyyyy").alias("period"), "run_id"
-    )
+    # Partitions of cycles that have no rows any more stay on disk but are no part of the export.
+    parts = stage(rows.select("period", "run_id").distinct(), "export_parts")
     return written.join(parts, ["period", "run_id"], "left_semi").select(*rows.columns)
 
 
+def request_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The matched employee rows behind every processed request, from the table that processing writes."""
+    ws = Workspace(spark, folder)
+    processor = _processor(ws)
+    processor.run()
+    return processor.results().join(ws.requests.select("request_id"), "request_id", "left_semi").select(
+        "request_id", *RESULT_COLUMNS
+    )
+
+
 def process_audit_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Run every distinct request against the files its cycle had when it was made."""
-    ws = Workspace(spark, folder)
-    out = storage.job_dir(spark, "requests", ws.snapshot)
+    return _processor(Workspace(spark, folder)).run()
+
+
+def _processor(ws: Workspace) -> RequestProcessor:
+    out = storage.job_dir(ws.spark, "requests", ws.intake_snapshot)
     return RequestProcessor(
-        spark, ws.requests, ws.routed, ws.grids, out, batches=1, suppliers=ws.suppliers, files=ws.all_files
-    ).run()
+        ws.spark, ws.requests, ws.routed, ws.grids, out, batches=1, suppliers=ws.suppliers, files=ws.all_files
+    )
 
 
 def resume_request_processing(spark: SparkSession, folder: str, out: str | None = None, batches: int = 4) -> DataFrame:
     """Process the request feed in batches that survive a stop and restart.
 
-    Finished batches are recorded; a restarted run skips them and rewrites any
-    batch that was interrupted, so the outputs equal one uninterrupted run.
+    Finished requests are recorded; a restarted run takes only the others, so the
+    outputs equal one uninterrupted run, also when the feed has grown meanwhile.
     """
     ws = Workspace(spark, folder)
     if out is None:
-        out = storage.job_dir(spark, "requests-batched", ws.snapshot)
+        out = storage.job_dir(spark, "requests-batched", ws.intake_snapshot)
     return RequestProcessor(
         spark, ws.requests, ws.routed, ws.grids, out, batches=batches, suppliers=ws.suppliers, files=ws.all_files
     ).run()

@@ -2,7 +2,7 @@
 
 The store keeps three per-cycle logs (results, errors, and the files each
 cycle was computed from). A refresh compares the current intake with the
-recorded files, recomputes every cycle that gained a file or is no longer
+recorded files, recomputes every cycle that gained or lost a file or is no longer
 ready, and records the recomputed cycles - with whatever rows they now have,
 possibly none - as a new generation that replaces their older rows. Untouched
 cycles keep their rows; nothing is rewritten for them.
@@ -49,13 +49,14 @@ class CycleStore:
         return self._files.current()
 
     def changed_cycles(self, routed: DataFrame) -> DataFrame:
-        """Cycles with a file the store has not seen, or cycles with stored rows that are no longer ready."""
+        """Cycles that gained or lost a file since they were stored, or have stored rows but are no longer ready."""
         stored = self.computed_from()
         new_file = routed.select("run_id", "file_id").join(stored, ["run_id", "file_id"], "left_anti").select("run_id")
+        lost_file = stored.join(routed.select("run_id", "file_id"), ["run_id", "file_id"], "left_anti").select("run_id")
         ready = routing.cycle_readiness(routed, suppliers=self.suppliers).where("ready").select("run_id")
         with_rows = self.results().select("run_id").unionByName(self.errors().select("run_id")).distinct()
         not_ready = with_rows.join(ready, "run_id", "left_anti")
-        return new_file.unionByName(not_ready).distinct()
+        return new_file.unionByName(lost_file).unionByName(not_ready).distinct()
 
     def refresh(self, intake: DataFrame, grids: Grids) -> DataFrame:
         """Bring the store up to date with ``intake``; returns the recomputed cycles."""

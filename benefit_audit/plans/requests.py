@@ -5,14 +5,15 @@ every request of every cycle is reconciled in one plan, with its own
 tolerance, while per-file work is shared between requests that see the same
 files.
 
-``RequestProcessor`` runs the feed in deterministic batches and records each
+``RequestProcessor`` runs the feed in batches and records the requests of each
 finished batch, so a job stopped at any point and started again finishes with
 exactly the outputs of one uninterrupted run, without recomputing finished
-batches.
+requests.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from ..schemas import RESULT_COLUMNS
 from ..sources import storage
 from ..sources.grids import Grids
 from ..sources.storage import Stager
+from ..streaming.tables import _versions
 from .audit import FileAudit, ScopedAudit
 
 REQUEST_KEYS = ["request_id", "run_id", "tolerance_used"]
@@ -121,12 +123,14 @@ class RequestAudit(ScopedAudit):
 
 
 class RequestProcessor:
-    """Processes deduplicated requests in ``batches`` deterministic hash batches.
+    """Processes each deduplicated request once, in batches, however often it is stopped and started.
 
     Layout under ``out_dir``: ``results``, ``errors`` and ``outcomes`` tables
     partitioned by ``batch``, and ``done/batch=k`` written only after batch
-    ``k``'s three tables are complete. Rewriting a batch replaces exactly its
-    partitions, so a batch interrupted mid-write is simply written again.
+    ``k``'s three tables are complete. A run takes the requests without a finished
+    outcome, deals them into new batches and never uses a batch number again, so
+    what an interrupted batch left behind is ignored and a growing feed adds
+    only its new requests.
     """
 
     def __init__(
@@ -142,7 +146,7 @@ class RequestProcessor:
     ):
         self.spark = spark
         self.files = files
-        self.requests = requests.withColumn("batch", F.pmod(F.xxhash64("request_id"), F.lit(batches)).cast("int"))
+        self.requests = requests
         self.routed = routed
         self.grids = grids
         self.out_dir = out_dir
@@ -152,16 +156,24 @@ class RequestProcessor:
     def _path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
 
-    def completed(self) -> set[int]:
-        """Batches whose outputs are complete (a bounded list of at most ``batches`` ints)."""
-        return {b for b in range(self.batches) if storage.is_complete(self.spark, self._done(b))}
+    def completed(self) -> list[int]:
+        """Batches whose outputs are complete."""
+        return _versions(self.spark, self._path("done"), "batch=")
+
+    def _pending(self) -> DataFrame:
+        """Requests without a finished outcome, each with a new batch number."""
+        tables = ("results", "errors", "outcomes", "done")
+        used = [b for t in tables for b in _versions(self.spark, self._path(t), "batch=", complete=False)]
+        dealt = F.pmod(F.xxhash64("request_id"), F.lit(self.batches)).cast("int") + F.lit(max(used, default=-1) + 1)
+        done = self.outcomes().select("request_id")
+        return self.requests.join(done, "request_id", "left_anti").withColumn("batch", dealt)
 
     def _done(self, batch: int) -> str:
         return f"{self._path('done')}/batch={batch}"
 
-    def run_batch(self, batch: int) -> None:
+    def run_batch(self, batch: int, requests: DataFrame) -> None:
         stage = Stager(self.spark, f"{self.out_dir}/_stage/batch={batch}")
-        reqs = stage(self.requests.where(F.col("batch") == batch).drop("batch"), "requests")
+        reqs = stage(requests, "requests")
         audit = RequestAudit(reqs, self.routed, self.grids, stage, self.suppliers, self.files)
         tag = F.lit(batch).alias("batch")
         results = audit.request_results
@@ -176,21 +188,18 @@ class RequestProcessor:
         storage.write_table(marker, self._done(batch))
 
     def run(self, stop_after: int | None = None) -> DataFrame | None:
-        """Process every unfinished batch (at most ``stop_after`` of them).
+        """Process every request that has no finished outcome yet, in at most ``stop_after`` batches.
 
-        Returns the outcomes of all finished batches once every batch is done,
-        or None when stopped early.
+        Returns the outcomes of all requests, or None when stopped early.
         """
-        done = self.completed()
-        processed = 0
-        for batch in range(self.batches):
-            if batch in done:
-                continue
-            if stop_after is not None and processed >= stop_after:
-                return None
-            self.run_batch(batch)
-            processed += 1
-        return self.outcomes()
+        stage = Stager(self.spark, f"{self.out_dir}/_stage/{uuid.uuid4().hex}")
+        pending = stage(self._pending(), "pending")
+        todo = sorted(r.batch for r in pending.select("batch").distinct().collect())  # at most ``batches``
+        for batch in todo[:stop_after]:
+            self.run_batch(batch, pending.where(F.col("batch") == batch).drop("batch"))
+        if stop_after is not None and stop_after < len(todo):
+            return None
+        return self.outcomes().join(self.requests.select("request_id"), "request_id", "left_semi").select(*OUTCOME_COLUMNS)
 
     def _read(self, name: str, schema) -> DataFrame:
         """Read a batch-partitioned table; a table no batch has rows for reads as empty."""

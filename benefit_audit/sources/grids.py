@@ -17,6 +17,8 @@ from .workbooks import decode_contents, decode_status, decoded_rows
 
 
 DECODE_BATCH_FILES = 64
+# Stored workbook bytes that one decoding task takes on.
+DECODE_TASK_BYTES = 32 << 20
 
 
 def stage_decoded(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -32,9 +34,10 @@ def stage_decoded(spark: SparkSession, folder: str, target: str | None = None) -
     if not storage.is_complete(spark, target):
         contents = tables.read_intake_content(spark, folder)
         # Spread whole files over tasks: a workbook cannot be split, so the
-        # number of files, not their bytes, sets the parallelism of decoding.
+        # number of files, not their splits, sets the parallelism of decoding.
+        stored = storage.table_bytes(spark, tables.table_path(folder, "intake_files"))
         spread = contents.repartition(
-            max(spark.sparkContext.defaultParallelism, 1), "file_id"
+            max(spark.sparkContext.defaultParallelism, stored // DECODE_TASK_BYTES), "file_id"
         )
         # Whole files travel to Python in Arrow batches; bound a batch by file
         # count so a task never holds thousands of workbooks at once.
@@ -62,9 +65,8 @@ class Grids:
             decoded_rows(decoded)
         )
         readable = (
-            sheet_rows.select("file_id")
-            .unionByName(status.where(F.col("readable")).select("file_id"))
-            .distinct()
+            # A workbook without any row has no grid, though its bytes can be read.
+            sheet_rows.select("file_id").unionByName(decoded_rows(decoded).select("file_id")).distinct()
         )
         unreadable = status.where(~F.col("readable")).select("file_id", "run_id", "problem")
         return cls(rows=rows, readable=readable, unreadable=unreadable)

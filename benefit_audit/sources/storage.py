@@ -46,24 +46,36 @@ def work_dir(spark: SparkSession) -> str:
     return f"{folder}/{sub}" if sub else folder
 
 
-def snapshot_key(spark: SparkSession, *paths: str) -> str:
-    """A short digest naming a snapshot of input tables (path, size, modification time)."""
+def snapshot_key(spark: SparkSession, *paths: str, rules: str = "") -> str:
+    """A short digest naming a snapshot of input tables: every file's path, size and modification time.
+
+    ``rules`` stands for whatever else decides the results, such as the supplier catalog.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha256(STAGE_FORMAT.encode())
+    h = hashlib.sha256(f"{STAGE_FORMAT}:{rules}".encode())
     for p in paths:
         hpath = jvm.org.apache.hadoop.fs.Path(p)
         fs = hpath.getFileSystem(conf)
         h.update(str(fs.makeQualified(hpath).toString()).encode())
         if fs.exists(hpath):
-            summary = fs.getContentSummary(hpath)
-            status = fs.getFileStatus(hpath)
-            h.update(f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}".encode())
+            found, files = fs.listFiles(hpath, True), []
+            while found.hasNext():
+                f = found.next()
+                files.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+            h.update("\n".join(sorted(files)).encode())
         else:
             h.update(b"missing")
     return h.hexdigest()[:16]
 
 
+def table_bytes(spark: SparkSession, path: str) -> int:
+    """Stored size of a table."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hpath).getLength()
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), "benefit_audit", *parts])
 

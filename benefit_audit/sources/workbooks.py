@@ -18,6 +18,7 @@ import posixpath
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -180,7 +181,10 @@ def _cell_value(c, shared: list[str], date_styles: list[bool], date1904: bool):
     num = float(raw)
     style = int(c.get("s", "0"))
     if style < len(date_styles) and date_styles[style]:
-        return ("date", _serial_to_date(num, date1904), None)
+        try:
+            return ("date", _serial_to_date(num, date1904), None)
+        except (OverflowError, ValueError):  # beyond the calendar, shown as ##### in a sheet
+            return ("error", "#NUM!", None)
     return ("number", None, num)
 
 
@@ -262,6 +266,13 @@ def decode_workbook(content: bytes) -> Iterator[tuple[str, int, list]]:
             raise UnreadableWorkbook(f"damaged sheet {name!r}: {exc}") from exc
 
 
+# What the standard library raises for damaged archives and parts.
+DAMAGE = (
+    zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, OSError, KeyError, ValueError, OverflowError,
+    NotImplementedError, RuntimeError,
+)
+
+
 def _decode_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
     out = {name: [] for name in _ARROW_SCHEMA.names}
 
@@ -279,7 +290,7 @@ def _decode_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         try:
             for sheet, row_no, cells in decode_workbook(content):
                 rows.append((sheet, row_no, [{"kind": k, "text": t, "num": n} for k, t, n in cells]))
-        except UnreadableWorkbook as exc:
+        except (UnreadableWorkbook, *DAMAGE) as exc:
             emit(file_id, run_id, None, None, None, str(exc) or "unreadable")
             continue
         for sheet, row_no, cells in rows:

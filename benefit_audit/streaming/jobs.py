@@ -1,4 +1,4 @@
-"""Structured Streaming versions of intake, readiness, requests and re-reconciliation.
+"""Structured Streaming versions of intake, readiness, requests and running the audit again.
 
 Sources are folders of Parquet files that grow as uploads and requests
 arrive (any order, any batch sizes; the same file or request may be delivered
@@ -11,7 +11,7 @@ micro-batch id, so a replayed batch rewrites exactly what it wrote before.
   upserted into small snapshot tables.
 * Request processing deduplicates requests in streaming state and reconciles
   each micro-batch's new requests with the batch planner.
-* Re-reconciliation decodes arriving workbooks, then recomputes every cycle a
+* Running the audit again decodes arriving workbooks, then recomputes every cycle a
   micro-batch touched from all of that cycle's files seen so far, and replaces
   the cycle's rows in append-only per-cycle logs.
 * Late-file alerts read both feeds as one tagged stream, so an alert does not

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from ..sources import storage
 
 
-def _versions(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Complete versions under ``root`` (directory names ``<prefix><n>`` with a commit marker)."""
+def _versions(spark: SparkSession, root: str, prefix: str, complete: bool = True) -> list[int]:
+    """Versions under ``root`` (directory names ``<prefix><n>``), by default only those with a commit marker."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -32,7 +32,8 @@ def _versions(spark: SparkSession, root: str, prefix: str) -> list[int]:
     out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith(prefix) and (not complete or fs.exists(marker)):
             out.append(int(name[len(prefix):]))
     return sorted(out)
 

@@ -18,9 +18,9 @@ class CountingProcessor(RequestProcessor):
         super().__init__(*args, **kwargs)
         self.ran = []
 
-    def run_batch(self, batch):
-        self.ran.append(batch)
-        super().run_batch(batch)
+    def run_batch(self, batch, requests):
+        self.ran += [r.request_id for r in requests.select("request_id").collect()]
+        super().run_batch(batch, requests)
 
 
 def rows(df):
@@ -33,17 +33,19 @@ def test_stopped_and_resumed_run_equals_one_run(spark):
     base = storage.job_dir(spark, "test-resume", uuid.uuid4().hex)
     whole = RequestProcessor(spark, ws.requests, ws.routed, ws.grids, f"{base}/whole", batches=3).run()
 
-    first = CountingProcessor(spark, ws.requests, ws.routed, ws.grids, f"{base}/split", batches=3)
+    # The feed is still growing when the first run stops.
+    early = ws.requests.where(F.pmod(F.xxhash64("run_id"), F.lit(2)) == 0)
+    first = CountingProcessor(spark, early, ws.routed, ws.grids, f"{base}/split", batches=3)
     assert first.run(stop_after=1) is None
-    assert first.ran == [0]
+    assert first.ran
 
-    # A stop in the middle of batch 1: its results were written, nothing else.
-    partial = first.requests.where(F.col("batch") == 1).limit(0)
+    # A stop in the middle of the next batch: its results were written, nothing else.
+    partial = first.results().withColumn("batch", F.lit(1))
     storage.overwrite_partitions(partial, f"{base}/split/results", ["batch"])
 
     second = CountingProcessor(spark, ws.requests, ws.routed, ws.grids, f"{base}/split", batches=3)
     resumed = second.run()
-    assert second.ran == [1, 2]
+    assert sorted(first.ran + second.ran) == sorted(r.request_id for r in ws.requests.collect())
     assert rows(resumed) == rows(whole)
     assert rows(second.results()) == rows(RequestProcessor(spark, ws.requests, ws.routed, ws.grids, f"{base}/whole", batches=3).results())
     assert resumed.select("request_id").distinct().count() == resumed.count() == ws.requests.count()
