@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.storage import Stager
+
 SLICES = 1024
 
 
@@ -21,6 +23,9 @@ def running_total(rows: DataFrame, keys: list[str], piece: str, order: list[str]
     and only a piece is ordered in one place, so ``piece`` should cut large
     groups finely. Null keys form a group of their own. Rows that tie in
     ``order`` must be alike in everything that matters to the caller.
+
+    The starts are written first: their size is then known before the rows are
+    joined with them, and the rows are shuffled once, for the ordering.
     """
     totals = rows.groupBy(*keys, piece).agg(F.sum(value).alias("piece_total"))
     before = Window.partitionBy(*keys).orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
@@ -28,6 +33,7 @@ def running_total(rows: DataFrame, keys: list[str], piece: str, order: list[str]
         *(F.col(k).alias(f"start_{k}") for k in [*keys, piece]),
         F.coalesce(F.sum("piece_total").over(before), F.lit(0)).alias("piece_start"),
     )
+    starts = Stager(rows.sparkSession)(starts, "starts")
     same = None
     for k in [*keys, piece]:
         test = F.col(k).eqNullSafe(F.col(f"start_{k}"))

@@ -120,7 +120,9 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 16, doc_id: str =
     found = F.element_at(places, F.size(F.filter(places, lambda p: p["first"] <= F.col(rank))))
     sharded = rows.join(by_home, F.col(home).eqNullSafe(F.col("of_home"))).withColumn("place", found)
     sharded = sharded.select(*kept, rank, "place.shard", "place.affected").withColumn("slice", _slice(rank))
-    return running_total(sharded.withColumn("one", F.lit(1)), ["shard"], "slice", [rank, doc_id], "one", "slot").select(
+    # "affected" depends on the shard alone; as a key it lets a filter on it act before the texts are shuffled.
+    keys = ["shard", "affected"]
+    return running_total(sharded.withColumn("one", F.lit(1)), keys, "slice", [rank, doc_id], "one", "slot").select(
         *kept, "shard", "slot", "affected"
     )
 
