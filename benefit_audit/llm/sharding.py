@@ -117,7 +117,7 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 16, doc_id: str =
         ),
         "places",
     )
-    found = F.element_at(places, F.size(F.filter(places, lambda p: p["first"] <= F.col(rank))))
+    found = F.element_at(places, _count_upto(F.col(places), F.col(rank), len(dealt)))
     sharded = rows.join(by_home, F.col(home).eqNullSafe(F.col("of_home"))).withColumn("place", found)
     sharded = sharded.select(*kept, rank, "place.shard", "place.affected").withColumn("slice", _slice(rank))
     # "affected" depends on the shard alone; as a key it lets a filter on it act before the texts are shuffled.
@@ -127,6 +127,13 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 16, doc_id: str =
     )
 
 
+def _count_upto(places: Column, rank: Column, most: int) -> Column:
+    """How many of up to ``most`` sorted places begin at ``rank`` or before, by binary search."""
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(most, 1).bit_length()))))
+    further = lambda at, step: F.get(places, at + step - 1)["first"] <= rank
+    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(further(at, step), step).otherwise(0))
+
+
 def _slice(rank: str) -> Column:
     """The slice of a signed rank, in the order of the ranks."""
     return slice_of(F.col(rank).bitwiseXOR(F.lit(-(1 << 63))))
