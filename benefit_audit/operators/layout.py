@@ -85,16 +85,15 @@ def locate_headers(routed: DataFrame, grids: DataFrame, readable: DataFrame, sup
         is_ledger,
         _has_norm(F.col("cells"), LEDGER_KEY_HEADER) & _has_norm(F.col("cells"), LEDGER_NAME_HEADER),
     ).otherwise(_invoice_anchor(F.col("cells"), suppliers))
-    found = rows.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.min(F.when(anchor, F.struct("row_no", "cells"))).alias("h"),
-    )
-    return files.join(found, "file_id", "left").select(
+    # Only anchor rows carry their cells into the aggregation.
+    first = rows.where(anchor).groupBy("file_id").agg(F.min(F.struct("row_no", "cells")).alias("h"))
+    sheets = rows.select("file_id").distinct().withColumn("_sheet", F.lit(True))
+    return files.join(sheets, "file_id", "left").join(first, "file_id", "left").select(
         "file_id",
         "run_id",
         "slot",
         "expected_sheet",
-        F.col("_rows").isNotNull().alias("sheet_found"),
+        F.col("_sheet").isNotNull().alias("sheet_found"),
         F.col("h.row_no").alias("header_row"),
         F.col("h.cells").alias("header_cells"),
     )

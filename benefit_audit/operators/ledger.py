@@ -82,15 +82,16 @@ def ledger_rows(key_rows: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def ledger_file_flags(key_rows: DataFrame) -> DataFrame:
-    """Per ledger file: how many data rows carry a valid key."""
-    return key_rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("key_rows"))
-
-
 def duplicate_ledger_rows(key_rows: DataFrame) -> DataFrame:
-    """Employees listed more than once in one ledger."""
+    """Employees listed more than once in one ledger, and whether their rows are identical.
+
+    Repeated keys are counted first, so only their rows are compared cell by cell.
+    """
+    keys = ["file_id", "employee_id"]
+    repeated = key_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select(*keys)
     return (
-        key_rows.groupBy("file_id", "run_id", "employee_id")
+        key_rows.join(repeated, keys, "left_semi")
+        .groupBy("file_id", "run_id", "employee_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min(trim_trailing_empty(F.col("cells"))).alias("_lo"),
