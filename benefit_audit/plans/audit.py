@@ -294,12 +294,3 @@ class CycleAudit(ScopedAudit):
     @cached_property
     def errors(self) -> DataFrame:
         return super().errors.select("run_id", "supplier_id", "stage", "code")
-
-
-def winning_files(routed: DataFrame, slots: list[str] | None = None) -> DataFrame:
-    """Routed rows of the files that win their (run_id, slot)."""
-    winners = routing.latest_file_per_slot(routed).select("file_id")
-    out = routed.join(winners, "file_id", "left_semi")
-    if slots is not None:
-        out = out.where(F.col("slot").isin(*slots))
-    return out
