@@ -247,13 +247,14 @@ class ScopedAudit:
         return failed.unionByName(nothing)
 
     @cached_property
-    def results(self) -> DataFrame:
-        """Matched and classified rows of every successful (scope, supplier)."""
+    def matched(self) -> DataFrame:
+        """Matched and classified rows of every successful (scope, supplier), with their row in the ledger."""
         ok = self.pairs.where(F.col("code").isNull()).select(*self.keys, "supplier_id", "invoice_file_id", "ledger_file_id")
         ledger_side = ok.join(
             self.files.ledger_rows.select(
                 F.col("file_id").alias("ledger_file_id"),
                 "supplier_id",
+                F.col("row_no").alias("ledger_row"),
                 "employee_id",
                 "employee_name",
                 "expected_deduction",
@@ -275,6 +276,10 @@ class ScopedAudit:
         tol = F.col(self.tolerance) if self.tolerance else F.lit(DEFAULT_TOLERANCE).cast(TOLERANCE)
         return reconcile(ledger_side, invoice_side, [*self.keys, "supplier_id"], tol)
 
+    @cached_property
+    def results(self) -> DataFrame:
+        return self.matched.drop("ledger_row")
+
 
 class CycleAudit(ScopedAudit):
     """The monthly audit: one scope per cycle, over all of its files."""
@@ -289,7 +294,7 @@ class CycleAudit(ScopedAudit):
 
     @cached_property
     def results(self) -> DataFrame:
-        return super().results.select(*RESULT_COLUMNS)
+        return self.matched.select(*RESULT_COLUMNS)
 
     @cached_property
     def errors(self) -> DataFrame:

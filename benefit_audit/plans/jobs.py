@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import BUILT_IN_SUPPLIERS, LEDGER_SLOT, expected_sheet_expr, supplier_catalog
-from ..operators import layout, ledger, lines, loaders, reports, requests, routing, trends
+from ..operators import followups, layout, ledger, lines, loaders, reports, requests, routing, trends
 from ..schemas import ERROR_COLUMNS, RESULT_COLUMNS
 from ..sources import storage, tables
 from ..sources.grids import Grids, stage_decoded
@@ -130,6 +130,12 @@ class Workspace:
         )
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written as the table at ``path`` and read back."""
+    storage.write_table(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def supplier_catalog_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The registered suppliers by priority, with how they are recognised and the cycles that hold a file of theirs."""
     ws = Workspace(spark, folder)
@@ -272,9 +278,7 @@ def bad_number_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Unreadable amounts of winning Bradesco-style invoices, written as their own table."""
     ws = Workspace(spark, folder)
     q = lines.bad_number_quarantine(ws.cycle.files.invoice_rows)
-    path = storage.job_dir(spark, "quarantine", ws.snapshot)
-    storage.write_table(q, path)
-    return spark.read.schema(q.schema).parquet(path)
+    return _written(q, storage.job_dir(spark, "quarantine", ws.snapshot))
 
 
 def repeated_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,15 +384,38 @@ def export_results(spark: SparkSession, folder: str) -> DataFrame:
     saw and with that request's tolerance; rows land in a folder partitioned
     by period and cycle, and a re-run replaces only the partitions it writes.
     """
+    return write_exports(Workspace(spark, folder), _export_dir(spark, folder))
+
+
+def _export_dir(spark: SparkSession, folder: str) -> str:
+    """One export for each input folder, whatever its tables hold by now."""
+    return storage.job_dir(spark, "exports", hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16])
+
+
+def _export_requests(ws: Workspace) -> DataFrame:
+    """The latest request of each cycle that asks for an export."""
+    latest = requests.latest_request(ws.requests).where(F.col("export_results"))
+    return ws.stage.sub("export")(latest, "export_requests")
+
+
+def export_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the results, and list what the export holds: per cycle its request, rows and time of writing.
+
+    The list is kept beside the export. An export writes the partitions of all
+    its cycles anew, so it renews all entries and leaves out cycles without rows.
+    """
     ws = Workspace(spark, folder)
-    # One export for each input folder, whatever its tables hold by now.
-    out = storage.job_dir(spark, "exports", hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16])
-    return write_exports(ws, out)
+    out = _export_dir(spark, folder)
+    rows = write_exports(ws, out).groupBy("period", "run_id").agg(F.count("*").alias("row_count"))
+    entries = rows.join(_export_requests(ws).select("run_id", "request_id"), "run_id").select(
+        "period", "run_id", "request_id", "row_count", F.current_timestamp().alias("written_at")
+    )
+    return _written(entries, f"{out}-manifest")
 
 
 def write_exports(ws: Workspace, out: str) -> DataFrame:
     stage = ws.stage.sub("export")
-    wanted = stage(requests.latest_request(ws.requests).where(F.col("export_results")), "export_requests")
+    wanted = _export_requests(ws)
     audit = RequestAudit(wanted, ws.routed, ws.grids, stage, ws.suppliers, ws.all_files)
     rows = reports.export_rows(audit.request_results.drop("request_id"), wanted, ws.suppliers)
     storage.overwrite_partitions(rows, out, ["period", "run_id"])
@@ -434,6 +461,44 @@ def resume_request_processing(spark: SparkSession, folder: str, out: str | None
     ).run()
 
 
+# --- after the audit ----------------------------------------------------------
+
+
+def payroll_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """What payroll must deduct or refund per employee and cycle, written as a table."""
+    ws = Workspace(spark, folder)
+    return _written(followups.payroll_corrections(ws.results), storage.job_dir(spark, "corrections", ws.snapshot))
+
+
+def invoice_payment_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each reconciled invoice's full amount is what payroll expects to pay."""
+    ws = Workspace(spark, folder)
+    return followups.invoice_payment_check(ws.results, ws.cycle.files.invoice_rows, ws.cycle.files.ledger_rows)
+
+
+def unaudited_benefits(spark: SparkSession, folder: str) -> DataFrame:
+    """Benefits that payroll deducts although no registered supplier covers them."""
+    ws = Workspace(spark, folder)
+    files = ws.cycle.files
+    blocks = ws.stage(followups.unaudited_blocks(files.headers, files.rows, ws.suppliers), "unaudited_blocks")
+    return followups.unaudited_benefits(blocks, files.ledger_key_rows)
+
+
+def ordered_cycle_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cycle's full report in reading order, written as one folder for each cycle."""
+    ws = Workspace(spark, folder)
+    report = followups.ordered_cycle_report(ws.cycle.matched, ws.suppliers)
+    path = storage.job_dir(spark, "cycle_reports", ws.snapshot)
+    # The rows of a cycle lie in one task already; its file keeps their order.
+    report.sortWithinPartitions("run_id", "line_no").write.mode("overwrite").partitionBy("run_id").parquet(path)
+    return spark.read.schema(report.schema).parquet(path).select(*report.columns)
+
+
+def rerun_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What running a cycle again changed: divergences that appeared or were resolved since the previous request."""
+    return followups.rerun_changes(Workspace(spark, folder).requests, request_results(spark, folder))
+
+
 # --- across cycles ------------------------------------------------------------
 
 
