@@ -129,6 +129,6 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id").join(stated, F.col("doc_id") == F.col("of_doc"), "left").select(
         "doc_id",
         F.coalesce("licences", none).alias("licences"),
-        F.coalesce("unconfirmed", none).alias("unconfirmed"),
+        F.coalesce(F.array_except("unconfirmed", "licences"), none).alias("unconfirmed"),
         "first_paragraph",
     )

@@ -4,7 +4,8 @@ A multinomial logistic regression over the words and word pairs that notices use
 kept sparse by an L1 penalty, gives every paragraph a probability for each licence family and for
 ``unknown``. The least probability that counts as a licence is calibrated on
 ordinary paragraphs. A prediction is confirmed when most of a template's
-five-word shingles occur in the paragraph.
+five-word shingles occur in the paragraph. Lines that a sentence runs across are
+read as one paragraph, so that hard-wrapped notices are seen whole.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, NGram
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.storage import Stager
@@ -26,6 +27,12 @@ UNKNOWN = "unknown"
 SHINGLE = 5
 CONFIRMED_FROM = 0.8
 
+# No sentence goes on with what follows: neither a small letter nor a digit, be it behind a comment sign.
+_BEGINS = r"(?![^\p{L}\p{N}]{0,4}[\p{Ll}\p{N}])"
+# Paragraphs end at lines without words, and at line breaks between two sentences.
+PARAGRAPH_END = r"(?>\R)(?:[^\p{L}\p{N}]*\R|(?<=[.!?。！？][\"')]?\s{1,3})" + _BEGINS + ")"
+SENTENCE_END = r"(?<=[.!?。！？][\"')]?)\s++" + _BEGINS
+
 # Wording of licence notices, as it stands in published works.
 NOTICES = {
     "Apache-2.0": [
@@ -100,13 +107,23 @@ def _holds(text: str, words: tuple[str, ...]) -> Column:
     return F.exists(F.array(F.lower(text)), lambda lowered: reduce(or_, [lowered.contains(w) for w in words]))
 
 
-def paragraphs(docs: DataFrame, doc_id: str, text: str, telling: tuple[str, ...] = ()) -> DataFrame:
-    """``doc_id, paragraph, tokens`` for every line of text that holds a word, and one of ``telling`` if given.
+def passages(docs: DataFrame, doc_id: str, text: str, telling: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, paragraph, sentence, line, tokens`` for every passage that holds a word, and one of ``telling`` if given.
 
-    A null text has no lines.
+    A paragraph of one line is one passage, sentence 1. One of several lines is
+    a passage as a whole, sentence 0, and so is each of its sentences. A sentence
+    that runs over line breaks also has its lines as passages, numbered from 1,
+    since short notices often stand on a line without a full stop; all other
+    passages are line 0. A null text has no passages.
     """
-    lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, r"\R+")).alias("paragraph", "line"))
-    return lines.where(_holds("line", telling)).select("doc_id", "paragraph", words(F.col("line")).alias("tokens")).where(F.size("tokens") > 0)
+    whole, sentence, passage = F.col("whole"), F.col("said"), F.col("passage")
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, PARAGRAPH_END)).alias("paragraph", "whole"))
+    sentences = F.when(whole.rlike(r"\R"), F.concat(F.array(whole), F.split(whole, SENTENCE_END)))
+    one_line = F.array(F.lit(None).cast("string"), whole)
+    rows = rows.where(_holds("whole", telling)).select("doc_id", "paragraph", F.posexplode(F.coalesce(sentences, one_line)).alias("sentence", "said"))
+    lines = F.when((F.col("sentence") > 0) & sentence.rlike(r"\R"), F.concat(F.array(sentence), F.split(sentence, r"\R+")))
+    rows = rows.where(sentence.isNotNull()).select("doc_id", "paragraph", "sentence", F.posexplode(F.coalesce(lines, F.array(sentence))).alias("line", "passage"))
+    return rows.where(_holds("passage", telling)).select("doc_id", "paragraph", "sentence", "line", words(passage).alias("tokens")).where(F.size("tokens") > 0)
 
 
 @dataclass
@@ -160,7 +177,7 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", notices=NOT
     drawn = docs.where(F.pmod(F.xxhash64(F.lit("licence"), doc_id), F.lit(1 << 20)) < share * (1 << 20))
     every = [r[0] for r in known.select(F.explode(shingles(F.col("tokens")))).distinct().collect()]
     stage = Stager(docs.sparkSession)
-    ordinary = paragraphs(drawn, doc_id, text).where(~F.arrays_overlap(shingles(F.col("tokens")), F.lit(every)))
+    ordinary = passages(drawn, doc_id, text).where(~F.arrays_overlap(shingles(F.col("tokens")), F.lit(every)))
     ordinary = stage(ordinary, "ordinary")
     half = F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(2))
     rows = licensed.unionByName(ordinary.where(half == 0).select(F.lit(UNKNOWN).alias("family"), "tokens"))
@@ -192,18 +209,26 @@ def classify(rows: DataFrame, model: LicenceModel) -> DataFrame:
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, paragraph, family, probability, similarity`` of every paragraph taken for a licence notice.
+    """``doc_id, paragraph, family, probability, similarity`` of every licence that a paragraph is taken to state.
 
     ``similarity`` is the share of the shingles of the family's closest template
     that occur in the paragraph; from ``CONFIRMED_FROM`` on it confirms the
-    prediction. Documents without notices, and null or empty texts, have no row.
+    prediction. Without it, a paragraph of several lines is judged by its
+    sentences, and a line only where its sentence is not confirmed as a whole.
+    Documents without notices, and null or empty texts, have no row.
     """
     telling = model.telling_words()
-    found = classify(paragraphs(docs.where(_holds(text, telling)), doc_id, text, telling), model)
+    found = classify(passages(docs.where(_holds(text, telling)), doc_id, text, telling), model)
     by_family = templates(docs.sparkSession, model.notices).groupBy(F.col("family").alias("of_family"))
     known = by_family.agg(F.collect_list(shingles(F.col("tokens"))).alias("known"))  # a row for each family
     own = shingles(F.col("tokens"))
     closest = F.array_max(F.transform("known", lambda t: F.size(F.array_intersect(t, own)) / F.size(t)))
-    return found.join(F.broadcast(known), F.col("family") == F.col("of_family")).select(
-        "doc_id", "paragraph", "family", "probability", closest.alias("similarity")
+    found = found.join(F.broadcast(known), F.col("family") == F.col("of_family")).select(
+        "doc_id", "paragraph", "sentence", "line", "family", "probability", closest.alias("similarity")
+    )
+    confirmed = F.col("similarity") >= CONFIRMED_FROM
+    settled = F.max(confirmed & (F.col("line") == 0)).over(Window.partitionBy("doc_id", "paragraph", "sentence"))
+    found = found.withColumn("settled", settled).where(confirmed | (F.col("sentence") > 0) & ((F.col("line") == 0) | ~F.col("settled")))
+    return found.groupBy("doc_id", "paragraph", "family").agg(
+        F.max("probability").alias("probability"), F.max("similarity").alias("similarity")
     )
