@@ -27,6 +27,14 @@ UNKNOWN = "unknown"
 SHINGLE = 5
 CONFIRMED_FROM = 0.8
 
+# Of distinct ordinary passages, at most this share may be taken for a licence.
+FALSE_ALARMS = 0.001
+# Names of licences, in lower-case words with single spaces between them.
+LICENCE_NAMES = (
+    r"\b(licen[cs]ed under|(mit|apache|bsd|isc|gnu|l?gpl|mpl|public|commons|international|[234]-clause|[1-4]\.0)[ -]licen[cs]ed?"
+    r"|apache 2\.0|gnu (general|lesser|l?gpl)|mozilla public|creative commons|cc[ -]by|cc0|[al]?gpl(v?[23])?)\b"
+)
+
 # No sentence goes on with what follows: neither a small letter nor a digit, be it behind a comment sign.
 _BEGINS = r"(?![^\p{L}\p{N}]{0,4}[\p{Ll}\p{N}])"
 # Paragraphs end at lines without words, and at line breaks between two sentences.
@@ -165,9 +173,11 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", notices=NOT
     """Train on licence notices and on ordinary paragraphs of about ``sample_docs`` documents.
 
     Notices count whole and with words missing at either end. Ordinary paragraphs
-    are those that share no five-word shingle with any notice; half of them train
-    the class ``unknown``, the other half calibrate: the least probability of a
-    licence is the highest any of them reaches, and at least one half.
+    are those that neither name a licence nor share a five-word shingle with any
+    notice; half of them train the class ``unknown``, the other half calibrate:
+    the least probability of a licence is one that at most ``FALSE_ALARMS`` of
+    their distinct passages reach, and at least one half. One passage may always
+    reach it, so that no single odd one decides for the whole corpus.
     """
     known = templates(docs.sparkSession, notices)
     cuts = F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in range(3) for b in range(3)]))
@@ -177,7 +187,9 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", notices=NOT
     drawn = docs.where(F.pmod(F.xxhash64(F.lit("licence"), doc_id), F.lit(1 << 20)) < share * (1 << 20))
     every = [r[0] for r in known.select(F.explode(shingles(F.col("tokens")))).distinct().collect()]
     stage = Stager(docs.sparkSession)
-    ordinary = passages(drawn, doc_id, text).where(~F.arrays_overlap(shingles(F.col("tokens")), F.lit(every)))
+    licence = F.array_join("tokens", " ").rlike(LICENCE_NAMES) | F.arrays_overlap(shingles(F.col("tokens")), F.lit(every))
+    anywhere = F.max(licence).over(Window.partitionBy("doc_id", "paragraph"))  # the other lines of a notice aren't ordinary either
+    ordinary = passages(drawn, doc_id, text).withColumn("licence", anywhere).where("not licence").drop("licence")
     ordinary = stage(ordinary, "ordinary")
     half = F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(2))
     rows = licensed.unionByName(ordinary.where(half == 0).select(F.lit(UNKNOWN).alias("family"), "tokens"))
@@ -192,8 +204,10 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", notices=NOT
     joined = F.array_join("tokens", " ")
     uses = ordinary.agg(*[F.count_if(joined.contains(w)) for w in single]).first()
     model = LicenceModel(terms, classifier, classes, 0.0, notices, dict(zip(single, uses)))
-    highest = classify(ordinary.where(half == 1), model).agg(F.max("probability")).first()[0]
-    model.least = max(0.5, highest or 0.0)
+    scores = stage(classify(ordinary.where(half == 1).select("tokens").distinct(), model).select("probability"), "scores")
+    allowed = max(1, int(FALSE_ALARMS * scores.count()))
+    highest = [r[0] for r in scores.orderBy(F.desc("probability")).limit(allowed + 1).collect()]
+    model.least = max(0.5, float(np.nextafter(highest[allowed], 1)) if len(highest) > allowed else 0.0)
     return model
 
 
