@@ -190,6 +190,7 @@ def repeat_to_targets(
     )
     order = shuffled(docs[doc_id]).bitwiseXOR(F.lit(-(1 << 63)))
     times = F.col(turns) + F.when(F.col(until).isNull() | (order < F.col(until)), 1).otherwise(0)
+    times = F.greatest(times, F.lit(math.floor(least)))  # a source without words has no turns of its own
     repeated = docs.join(cuts, docs[source].eqNullSafe(cuts[of])).where(times > 0)
     turn = unused_name(docs, "turn")
     return repeated.withColumn(turn, F.explode(F.sequence(F.lit(1).cast("long"), times))).select(*docs.columns)

@@ -93,6 +93,12 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(docs.limit(0))[0].count() == 0
 
 
+def test_documents_of_a_source_without_words_stay(spark):
+    rows = [(1, "some words", "a"), (2, None, "b"), (3, "", "b"), (4, " ", "b"), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id for r in mixing.repeat_to_targets(docs).collect()} == {1, 2, 3, 4, 5}
+
+
 def test_shards_are_even_and_numbered_and_few_bytes_move(spark, tmp_path):
     assert sharding.cheapest_flow({0: 10, 1: 2}, [4, 4, 4]) == {(0, 0): 4, (0, 1): 2, (0, 2): 4, (1, 1): 2}
     rows = [(i, "x" * (i % 50) if i % 7 else None, i % 3) for i in range(3000)]
