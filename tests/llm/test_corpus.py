@@ -91,6 +91,10 @@ def test_mix_meets_its_targets(spark):
     again = mixing.repeat_to_targets(docs)
     assert set(Counter(r.doc_id for r in again.collect()).values()) == {1, 2} and again.columns == docs.columns
     assert mixing.mix(docs.limit(0))[0].count() == 0
+    # Without a least share, a document repeats as often as the schedule's slots begin it.
+    begun = Counter(r.doc_id for r in mixed.where("first_word = 0").join(known, "row").collect())
+    plain = mixing.repeat_to_targets(docs.where("doc_id % 37 > 0"), least=0.0)
+    assert Counter(r.doc_id for r in plain.collect()) == begun
 
 
 def test_documents_of_a_source_without_words_stay(spark):
