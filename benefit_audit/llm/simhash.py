@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.storage import Stager
+from .columns import unused_name
 from .components import connected_components
 from .groups import spread_groups, whole_groups
 
@@ -163,19 +164,25 @@ def near_duplicates(
 
 
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` whose id names their group of near-duplicates: one document of each group.
+    """One row of each group of near-duplicates: the one with the smallest id.
 
-    Rows without an id are kept, for they can't be told apart; of rows that
-    repeat an id one is kept.
+    Rows are told apart by id and text, so different texts that share an id are
+    separate documents. A row without an id stays only where no row of its group
+    has one; of rows equal in id and text one is kept.
     """
     stage = Stager(docs.sparkSession)
-    found = stage(near_duplicates(docs, doc_id, text, **options), "groups")
-    # Most documents stay, so the join carries the ids of those that go.
+    row = unused_name(docs, "row")
+    # Structs compare field by field, so rows with an id come before those without.
+    key = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"))
+    keyed = docs.withColumn(row, key)
+    found = stage(near_duplicates(keyed, row, text, **options), "groups")
+    # Most documents stay, so the join carries the keys of those that go.
     gone = stage(found.where("doc_id != component_id").select("doc_id").distinct(), "gone")
-    kept = docs.join(gone, docs[doc_id] == gone["doc_id"], "left_anti")
-    repeated = stage(found.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated")
+    kept = keyed.join(gone, keyed[row] == gone["doc_id"], "left_anti")
+    repeated = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = stage(repeated, "repeated")
     if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, docs[doc_id] == repeated["doc_id"], "left_anti")
-    again = kept.join(repeated, docs[doc_id] == repeated["doc_id"], "left_semi").dropDuplicates([doc_id])
-    return once.unionByName(again)
+        return kept.drop(row)
+    once = kept.join(repeated, kept[row] == repeated["doc_id"], "left_anti")
+    again = kept.join(repeated, kept[row] == repeated["doc_id"], "left_semi").dropDuplicates([row])
+    return once.unionByName(again).drop(row)

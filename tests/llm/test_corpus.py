@@ -55,7 +55,14 @@ def test_simhash_groups(spark):
     repeated = docs.unionByName(docs.where("doc_id in (0, 1)")).unionByName(docs.limit(1).withColumn("doc_id", F.lit(None)))
     kept = simhash.one_of_each(repeated)
     assert kept.columns == docs.columns
-    assert Counter(r.doc_id for r in kept.collect()) == Counter([*set(least.values()), None])
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(set(least.values()))
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(50)) for x in "abc")
+    rows = [(1, a), (2, a), (2, b), (None, b), (3, b), (None, c), (None, c)]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, a), (2, b), (None, c)])
 
 
 def test_embedding_links(spark):
