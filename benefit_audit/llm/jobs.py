@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import Stager
 from ..sources.tables import read_table
-from . import credentials, decontamination, licences, mixing, sharding, simhash, toxicity, vectors, warc
+from . import credentials, decontamination, infilling, licences, mixing, sharding, simhash, toxicity, vectors, warc
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,3 +132,19 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.array_except("unconfirmed", "licences"), none).alias("unconfirmed"),
         "first_paragraph",
     )
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document as a fill-in-the-middle example, and the text rebuilt from it, by their digests."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    made = infilling.infill(docs, infilling.draws(F.col("doc_id")))
+    restored = infilling.restored_text(F.col("infilled.output"), F.col("infilled.form"))
+    return made.select(
+        "doc_id",
+        F.col("infilled.n_units").alias("n"),
+        "infilled.form",
+        "infilled.prefix_chars",
+        "infilled.middle_chars",
+        F.sha2("infilled.output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
