@@ -7,12 +7,14 @@ main table unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.storage import Stager
 from ..sources.tables import read_table
-from . import credentials, decontamination, infilling, licences, mixing, sharding, simhash, toxicity, vectors, warc
+from . import credentials, decontamination, infilling, licences, likelihood, mixing, sharding, simhash, toxicity, vectors, warc
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,3 +150,24 @@ def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("infilled.output", 256).alias("output_sha256"),
         F.sha2(restored, 256).alias("restored_sha256"),
     )
+
+
+def document_likelihoods(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """How probable each document's text is, by word counts of the training documents and a lattice of subwords.
+
+    ``vocabulary`` is a SentencePiece model, by default ``piece_bpe_32k.model`` in the folder that the
+    environment variable ``TOKENIZER_DIR`` names.
+    """
+    pieces = likelihood.read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    kept_back = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    return likelihood.score_texts(docs, ~kept_back, pieces).select(
+        "doc_id",
+        kept_back.alias("held_out"),
+        "scored.n_tokens",
+        "scored.n_known",
+        "scored.train_tokens",
+        F.col("scored.base").alias("base_score"),
+        "scored.score",
+        F.col("scored.lattice").alias("lattice_score"),
+    )
