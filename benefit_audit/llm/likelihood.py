@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 from collections import Counter
 from collections.abc import Iterator
 
@@ -89,25 +90,37 @@ class Lattice:
 
     def __init__(self, pieces: dict[bytes, float]) -> None:
         self.pieces, self.longest = pieces, max(map(len, pieces))
+        self.text, self.reached = b"", [0.0]
 
     def word(self, word: bytes) -> float:
-        """The weight of ``word`` and the blank before it, or of a text's end."""
+        """The weight of ``word`` and the blank before it, or of a text's end.
+
+        Words in alphabetical order are judged faster, as they share beginnings.
+        """
         if word == END:
             return -math.log10(WORDS_OF_TEXT)
         return self.forward(BLANK + word) / math.log(10) + math.log10(1 - 1 / WORDS_OF_TEXT)
 
     def forward(self, text: bytes) -> float:
-        """Sum over all segmentations: each place takes on the weight of every piece that ends there."""
-        pieces, longest = self.pieces, self.longest
-        reached = [0.0]
-        for end in range(1, len(text) + 1):
-            arcs = []
-            for start in range(max(0, end - longest), end):
-                piece = pieces.get(text[start:end])
-                if piece is not None:
-                    arcs.append(reached[start] + piece)
-            best = max(arcs)
-            reached.append(best + math.log(sum([math.exp(a - best) for a in arcs])) if len(arcs) > 1 else best)
+        """Sum over all segmentations: each place takes on the weight of every piece that ends there.
+
+        Places within the beginning that ``text`` shares with the last one keep their sums.
+        """
+        pieces, longest, reached = self.pieces, self.longest, self.reached
+        same = len(os.path.commonprefix([self.text, text]))
+        del reached[same + 1 :]
+        for end in range(same + 1, len(text) + 1):
+            arcs = [
+                reached[start] + pieces[piece]
+                for start in range(max(0, end - longest), end)
+                if (piece := text[start:end]) in pieces
+            ]
+            if len(arcs) == 1:
+                reached.append(arcs[0])
+            else:
+                best = max(arcs)
+                reached.append(best + math.log(sum([math.exp(a - best) for a in arcs])))
+        self.text = text
         return reached[-1]
 
 
@@ -154,11 +167,11 @@ def count_words(texts: DataFrame, lattice: Lattice) -> DataFrame:
 
     @F.arrow_udf(T.DoubleType())
     def judge(found: pa.Array) -> pa.Array:
-        return pa.array([lattice.word(w.as_py()) for w in found], pa.float64())
+        return pa.array([lattice.word(word) for word in found.to_pylist()], pa.float64())
 
     counted = texts.mapInArrow(count, "word binary, n long, used long, long_word double").groupBy("word")
     counted = counted.agg(F.sum("n").alias("n"), F.sum("used").alias("used"), F.max("long_word").alias("long_word"))
-    short = counted.where("long_word is null").withColumn("lattice", judge("word"))
+    short = counted.where("long_word is null").sortWithinPartitions("word").withColumn("lattice", judge("word"))
     return short.unionByName(counted.where("long_word is not null").withColumn("lattice", F.col("long_word"))).drop("long_word")
 
 
