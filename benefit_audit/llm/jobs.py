@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import Stager
 from ..sources.tables import read_table
-from . import credentials, decontamination, infilling, licences, likelihood, mixing, sharding, simhash, toxicity, vectors, warc
+from . import credentials, decontamination, divergence, infilling, licences, likelihood, mixing, sharding, simhash, toxicity, vectors, warc
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,3 +171,8 @@ def document_likelihoods(spark: SparkSession, folder: str, vocabulary: str | Non
         "scored.score",
         F.col("scored.lattice").alias("lattice_score"),
     )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words each stands out."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"), least_docs=3, top=200)
