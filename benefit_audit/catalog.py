@@ -2,13 +2,14 @@
 
 Supplier differences are data here, not code. Every stage builds its column
 expressions from these specs, so adding a supplier with a known layout means
-adding one ``SupplierSpec``; a supplier with its own layout plugs in through
-``operators.loaders.load_custom_invoices``.
+adding one ``SupplierSpec``; a supplier with a layout of its own brings a parser
+for its files, as a ``PluggedSupplier``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +42,22 @@ STATUS_LABELS = {
 
 
 @dataclass(frozen=True)
-class SupplierSpec:
-    """How one supplier's invoices are recognised and read.
+class Supplier:
+    """How a supplier's files are recognised by name, and its block in the ledger by label."""
+
+    supplier_id: str
+    priority: int
+    keywords: tuple[str, ...]
+    ledger_label: str
+
+    @property
+    def display_name(self) -> str:
+        return " ".join(self.keywords).title()
+
+
+@dataclass(frozen=True)
+class SupplierSpec(Supplier):
+    """A supplier whose invoices follow a known layout.
 
     ``line_rule`` is ``"truthy"`` (drop empty or zero deductions, parse numeric
     text, fail the file on unreadable amounts) or ``"numeric"`` (keep numeric
@@ -50,10 +65,6 @@ class SupplierSpec:
     ``cost_pick`` says whether the first or the last matching cost header wins.
     """
 
-    supplier_id: str
-    priority: int
-    keywords: tuple[str, ...]
-    ledger_label: str
     sheet: str
     key_header: str
     deduction_header: str
@@ -63,9 +74,17 @@ class SupplierSpec:
     line_rule: str
     require_all_columns: bool
 
-    @property
-    def display_name(self) -> str:
-        return " ".join(self.keywords).title()
+
+@dataclass(frozen=True)
+class PluggedSupplier(Supplier):
+    """A supplier whose invoices only its own ``parser`` can read; see ``operators.parsers``.
+
+    ``version`` must change whenever the parser's results do: stored results of another version
+    are not reused.
+    """
+
+    version: str
+    parser: Callable[[Iterator[tuple]], Iterable[dict]] = field(repr=False)
 
 
 INVOICE_KEY_HEADER = "matricula titular"
@@ -121,10 +140,18 @@ def supplier_ids(suppliers=BUILT_IN_SUPPLIERS) -> list[str]:
     return [s.supplier_id for s in suppliers]
 
 
+def with_known_layout(suppliers) -> tuple[SupplierSpec, ...]:
+    return tuple(s for s in suppliers if isinstance(s, SupplierSpec))
+
+
+def with_own_parser(suppliers) -> tuple[PluggedSupplier, ...]:
+    return tuple(s for s in suppliers if isinstance(s, PluggedSupplier))
+
+
 def expected_sheet_expr(slot_col, suppliers=BUILT_IN_SUPPLIERS):
     """Sheet name a file of the given slot must contain (exact match)."""
     expr = F.when(slot_col == F.lit(LEDGER_SLOT), F.lit(LEDGER_SHEET))
-    for s in suppliers:
+    for s in with_known_layout(suppliers):
         expr = expr.when(slot_col == F.lit(s.supplier_id), F.lit(s.sheet))
     return expr
 
@@ -145,9 +172,9 @@ def supplier_catalog(spark: SparkSession, suppliers=BUILT_IN_SUPPLIERS) -> DataF
             s.priority,
             list(s.keywords),
             s.ledger_label,
-            s.sheet,
+            getattr(s, "sheet", None),
             s.display_name,
-            s.line_rule,
+            getattr(s, "line_rule", None),
         )
         for s in suppliers
     ]

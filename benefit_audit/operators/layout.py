@@ -106,7 +106,8 @@ def resolve_invoice_layouts(headers: DataFrame, suppliers=BUILT_IN_SUPPLIERS) ->
     """
     cells = F.col("header_cells")
     slot = F.col("slot")
-    key_col = deduction_col = cost_col = offset = require = None
+    key_col = deduction_col = cost_col = offset = F.when(F.lit(False), 0)
+    require = F.when(F.lit(False), False)
     for s in suppliers:
         is_s = slot == s.supplier_id
         k = _last_position(cells, lambda c, p, w=s.key_header: F.coalesce(cell_norm(c) == w, F.lit(False)))
@@ -116,11 +117,11 @@ def resolve_invoice_layouts(headers: DataFrame, suppliers=BUILT_IN_SUPPLIERS) ->
             cells,
             lambda c, p, ws=s.cost_headers: F.coalesce(cell_norm(c).isin(*ws), F.lit(False)),
         )
-        key_col = F.when(is_s, k) if key_col is None else key_col.when(is_s, k)
-        deduction_col = F.when(is_s, d) if deduction_col is None else deduction_col.when(is_s, d)
-        cost_col = F.when(is_s, c_) if cost_col is None else cost_col.when(is_s, c_)
-        offset = F.when(is_s, s.first_data_offset) if offset is None else offset.when(is_s, s.first_data_offset)
-        require = F.when(is_s, s.require_all_columns) if require is None else require.when(is_s, s.require_all_columns)
+        key_col = key_col.when(is_s, k)
+        deduction_col = deduction_col.when(is_s, d)
+        cost_col = cost_col.when(is_s, c_)
+        offset = offset.when(is_s, s.first_data_offset)
+        require = require.when(is_s, s.require_all_columns)
     positioned = (
         headers.where((slot != LEDGER_SLOT) & F.col("header_row").isNotNull())
         .withColumn("key_col", key_col.cast("int"))

@@ -27,10 +27,9 @@ from ..schemas import MONEY
 
 
 def _by_rule(slot: Column, suppliers, truthy_value, numeric_value) -> Column:
-    expr = None
+    expr = F.when(F.lit(False), truthy_value)
     for s in suppliers:
-        v = truthy_value if s.line_rule == "truthy" else numeric_value
-        expr = F.when(slot == s.supplier_id, v) if expr is None else expr.when(slot == s.supplier_id, v)
+        expr = expr.when(slot == s.supplier_id, truthy_value if s.line_rule == "truthy" else numeric_value)
     return expr
 
 

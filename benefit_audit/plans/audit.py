@@ -11,13 +11,21 @@ cycles, suppliers and requests.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..catalog import BUILT_IN_SUPPLIERS, DEFAULT_TOLERANCE, LEDGER_SHEET, LEDGER_SLOT, supplier_ids
-from ..operators import layout, ledger, lines, routing
+from ..catalog import (
+    BUILT_IN_SUPPLIERS,
+    DEFAULT_TOLERANCE,
+    LEDGER_SHEET,
+    LEDGER_SLOT,
+    supplier_ids,
+    with_known_layout,
+    with_own_parser,
+)
+from ..operators import layout, ledger, lines, parsers, routing
 from ..operators.matching import reconcile
 from ..schemas import RESULT_COLUMNS, TOLERANCE
 from ..sources.grids import Grids
@@ -32,6 +40,8 @@ INVOICE_CODES = (
     "BAD_NUMBER",
     "EMPTY_INVOICE",
 )
+# Reported for a supplier's own parser that failed on its invoice or broke the rules of its output.
+PARSER_FAILED = "PARSER_FAILED"
 LEDGER_CODES = (
     "UNREADABLE_WORKBOOK",
     "SHEET_NOT_FOUND",
@@ -56,7 +66,9 @@ class FileAudit:
         self.grids = grids
         self.stage = stage
         self.suppliers = suppliers
-        sheets = sorted({s.sheet for s in suppliers} | {LEDGER_SHEET})
+        self.known = with_known_layout(suppliers)
+        self.plugged = with_own_parser(suppliers)
+        sheets = sorted({s.sheet for s in self.known} | {LEDGER_SHEET})
         # Only the sheets some slot needs; this filter reaches the Parquet scan.
         self.rows = grids.rows.where(F.col("sheet").isin(*sheets))
 
@@ -68,11 +80,12 @@ class FileAudit:
 
     @cached_property
     def headers(self) -> DataFrame:
-        return self.stage(layout.locate_headers(self.routed, self.rows, self.readable, self.suppliers), "headers")
+        routed = self.routed.where(F.col("slot").isin(LEDGER_SLOT, *supplier_ids(self.known)))
+        return self.stage(layout.locate_headers(routed, self.rows, self.readable, self.known), "headers")
 
     @cached_property
     def invoice_layouts(self) -> DataFrame:
-        return layout.resolve_invoice_layouts(self.headers, self.suppliers)
+        return layout.resolve_invoice_layouts(self.headers, self.known)
 
     @cached_property
     def ledger_blocks(self) -> DataFrame:
@@ -81,7 +94,7 @@ class FileAudit:
     @cached_property
     def invoice_rows(self) -> DataFrame:
         """Row-level view of every invoice data row (not staged; used by audits)."""
-        return lines.invoice_rows(self.invoice_layouts, self.rows, self.suppliers)
+        return lines.invoice_rows(self.invoice_layouts, self.rows, self.known)
 
     @cached_property
     def employee_totals(self) -> DataFrame:
@@ -91,9 +104,18 @@ class FileAudit:
     def line_flags(self) -> DataFrame:
         return lines.file_line_flags(self.employee_totals)
 
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """What the suppliers' own parsers made of their files."""
+        found = [
+            parsers.parse_files(self.routed.where(F.col("slot") == s.supplier_id), self.grids.rows, s.parser) for s in self.plugged
+        ]
+        return self.stage(reduce(DataFrame.unionByName, found), "parsed")
+
     @cached_property
     def totals_by_file(self) -> DataFrame:
-        return lines.clean_totals(self.employee_totals, self.line_flags)
+        totals = lines.clean_totals(self.employee_totals, self.line_flags)
+        return totals.unionByName(parsers.parsed_totals(self.parsed)) if self.plugged else totals
 
     @cached_property
     def invoice_lines(self) -> DataFrame:
@@ -110,7 +132,7 @@ class FileAudit:
     @cached_property
     def invoice_status(self) -> DataFrame:
         """``file_id, code`` for every routed invoice file; code null when usable."""
-        files = self.routed.where(F.col("slot").isin(*supplier_ids(self.suppliers))).select("file_id")
+        files = self.routed.where(F.col("slot").isin(*supplier_ids(self.known))).select("file_id")
         readable = self.readable.withColumn("_readable", F.lit(True))
         h = self.headers.select("file_id", "sheet_found", "header_row")
         lay = self.invoice_layouts.select("file_id", "missing")
@@ -128,7 +150,19 @@ class FileAudit:
             .when(F.coalesce("bad_number", F.lit(False)), F.lit("BAD_NUMBER"))
             .when(F.coalesce("kept_lines", F.lit(0)) == 0, F.lit("EMPTY_INVOICE"))
         )
-        return j.select("file_id", code.alias("code"))
+        known = j.select("file_id", code.alias("code"))
+        return known.unionByName(self.parser_status) if self.plugged else known
+
+    @cached_property
+    def parser_status(self) -> DataFrame:
+        """``file_id, code`` for every invoice that its supplier's own parser reads."""
+        files = self.routed.where(F.col("slot").isin(*supplier_ids(self.plugged))).select("file_id")
+        code = (
+            F.when(F.col("totals").isNull(), F.lit("UNREADABLE_WORKBOOK"))
+            .when(F.col("problem").isNotNull(), F.lit(PARSER_FAILED))
+            .when(F.col("totals") == 0, F.lit("EMPTY_INVOICE"))
+        )
+        return files.join(parsers.parse_status(self.parsed), "file_id", "left").select("file_id", code.alias("code"))
 
     @cached_property
     def ledger_status(self) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import BUILT_IN_SUPPLIERS, LEDGER_SLOT, expected_sheet_expr, supplier_catalog
-from ..operators import followups, layout, ledger, lines, loaders, reports, requests, routing, trends
+from ..operators import cooperative, followups, layout, ledger, lines, loaders, reports, requests, routing, trends
 from ..schemas import ERROR_COLUMNS, RESULT_COLUMNS
 from ..sources import storage, tables
 from ..sources.grids import Grids, stage_decoded
@@ -345,6 +345,17 @@ def reconcile_cycles(spark: SparkSession, folder: str) -> DataFrame:
     return Workspace(spark, folder).results
 
 
+def audit_custom_supplier(spark: SparkSession, folder: str, suppliers=cooperative.SUPPLIERS) -> DataFrame:
+    """The monthly audit with a supplier whose own parser reads its invoices.
+
+    Its rows, summary and errors are written and returned like those of the built-in suppliers. A file that
+    the parser can't read costs that supplier one cycle and gives one error.
+    """
+    ws = Workspace(spark, folder, suppliers)
+    storage.write_table(ws.summary, storage.job_dir(spark, "summary", ws.snapshot))
+    return ws.results
+
+
 def cycle_error_report(spark: SparkSession, folder: str) -> DataFrame:
     """One reason per supplier that could not be reconciled, and cycles where nothing succeeded."""
     return Workspace(spark, folder).errors

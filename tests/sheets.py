@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from benefit_audit.catalog import BUILT_IN_SUPPLIERS
 from benefit_audit.operators import routing
 from benefit_audit.plans.audit import CycleAudit
 from benefit_audit.schemas import SHEET_ROWS
@@ -38,13 +39,13 @@ def upload(file_id: int, run_id: str, name: str, minute: int = 0, content: bytes
     return (file_id, run_id, f"/intake/{run_id}/{file_id}/{name}", name, arrived, content)
 
 
-def audit(spark, files: list[tuple], rows: list[tuple]):
+def audit(spark, files: list[tuple], rows: list[tuple], suppliers=BUILT_IN_SUPPLIERS):
     """Run the monthly audit over in-memory uploads and sheet rows; returns (results, errors) rows."""
     intake = spark.createDataFrame(files, INTAKE)
     sheet_rows = spark.createDataFrame(rows, SHEET_ROWS)
     with_bytes = intake.where(F.col("content").isNotNull())
     decoded = decode_contents(with_bytes) if with_bytes.count() else spark.createDataFrame([], DECODED_SCHEMA)
     grids = Grids.from_parts(sheet_rows, decoded)
-    routed = routing.route_files(intake.drop("content"))
-    cycle = CycleAudit(routed, grids, Stager(spark))
+    routed = routing.route_files(intake.drop("content"), suppliers)
+    cycle = CycleAudit(routed, grids, Stager(spark), suppliers)
     return cycle.results.collect(), cycle.errors.collect(), cycle
