@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from ..catalog import BUILT_IN_SUPPLIERS, LEDGER_SLOT, expected_sheet_expr, supplier_catalog
 from ..operators import cooperative, followups, layout, ledger, lines, loaders, reports, requests, routing, trends
-from ..schemas import ERROR_COLUMNS, RESULT_COLUMNS
-from ..sources import storage, tables
-from ..sources.grids import Grids, stage_decoded
+from ..schemas import ERROR_COLUMNS, RESULT_COLUMNS, SHEET_ROWS
+from ..sources import folders, storage, tables
+from ..sources.grids import Grids, stage_decoded, stage_uploads
 from ..sources.storage import Stager
 from ..sources.workbooks import decode_status, decoded_rows
 from .audit import CycleAudit, FileAudit
@@ -130,6 +130,29 @@ class Workspace:
         )
 
 
+class FolderWorkspace(Workspace):
+    """The same inputs and stages over a plain folder of uploaded files, without an intake table."""
+
+    @cached_property
+    def snapshot(self) -> str:
+        return storage.snapshot_key(self.spark, self.folder, rules=repr(self.suppliers))
+
+    @cached_property
+    def uploads(self) -> DataFrame:
+        """Every file with a number, which only stays the same once it is written."""
+        uploads = folders.read_uploads(self.spark, self.folder)
+        return self.stage(uploads.withColumn("file_id", F.monotonically_increasing_id()), "uploads")
+
+    @cached_property
+    def intake(self) -> DataFrame:
+        return self.uploads.select(*tables.INTAKE_META)
+
+    @cached_property
+    def grids(self) -> Grids:
+        decoded = stage_uploads(self.spark, self.folder, self.uploads, f"{self.stage.root}/decoded")
+        return Grids.from_parts(self.spark.createDataFrame([], SHEET_ROWS), decoded)
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     """``rows`` written as the table at ``path`` and read back."""
     storage.write_table(rows, path)
@@ -356,6 +379,14 @@ def audit_custom_supplier(spark: SparkSession, folder: str, suppliers=cooperativ
     return ws.results
 
 
+def audit_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly audit straight from a folder of uploaded files; results and errors are written as tables.
+
+    ``sources.folders`` says how files are named. How they spread over subfolders doesn't matter.
+    """
+    return FolderWorkspace(spark, folder).results
+
+
 def cycle_error_report(spark: SparkSession, folder: str) -> DataFrame:
     """One reason per supplier that could not be reconciled, and cycles where nothing succeeded."""
     return Workspace(spark, folder).errors

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import storage, tables
-from .workbooks import decode_contents, decode_status, decoded_rows
+from . import folders, storage, tables
+from .workbooks import DECODED_SCHEMA, decode_contents, decode_status, decoded_rows
 
 
 DECODE_BATCH_FILES = 64
@@ -21,6 +21,27 @@ DECODE_BATCH_FILES = 64
 DECODE_TASK_BYTES = 32 << 20
 
 
+def decoding_session(spark: SparkSession) -> SparkSession:
+    """A session that hands whole files to Python a few at a time, whatever other queries do."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(DECODE_BATCH_FILES))
+    return own
+
+
+def write_decoded(contents: DataFrame, target: str) -> None:
+    """Decode ``file_id, run_id, content`` rows into ``target``, with a list of the files whose rows are withdrawn."""
+    storage.write_table(decode_contents(contents), f"{target}/found")
+    found = contents.sparkSession.read.schema(DECODED_SCHEMA).parquet(f"{target}/found")
+    storage.write_table(found.where("sheet is null and row_no > 0").select("file_id"), f"{target}/withdrawn")
+
+
+def read_decoded(spark: SparkSession, *targets: str) -> DataFrame:
+    """What ``write_decoded`` wrote, without the rows of workbooks that proved damaged further on."""
+    found = spark.read.schema(DECODED_SCHEMA).parquet(*(f"{t}/found" for t in targets))
+    withdrawn = spark.read.schema("file_id bigint").parquet(*(f"{t}/withdrawn" for t in targets))
+    return found.join(withdrawn, (found["file_id"] == withdrawn["file_id"]) & found["sheet"].isNotNull(), "left_anti")
+
+
 def stage_decoded(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Decode every stored workbook of ``folder`` into a staged table and read it back.
 
@@ -31,23 +52,21 @@ def stage_decoded(spark: SparkSession, folder: str, target: str | None = None) -
     if target is None:
         key = storage.snapshot_key(spark, tables.table_path(folder, "intake_files"))
         target = storage.job_dir(spark, "decoded", key)
-    if not storage.is_complete(spark, target):
-        contents = tables.read_intake_content(spark, folder)
+    if not storage.is_complete(spark, f"{target}/withdrawn"):
         # Spread whole files over tasks: a workbook cannot be split, so the
         # number of files, not their splits, sets the parallelism of decoding.
         stored = storage.table_bytes(spark, tables.table_path(folder, "intake_files"))
-        spread = contents.repartition(
-            max(spark.sparkContext.defaultParallelism, stored // DECODE_TASK_BYTES), "file_id"
-        )
-        # Whole files travel to Python in Arrow batches; bound a batch by file
-        # count so a task never holds thousands of workbooks at once.
-        previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(DECODE_BATCH_FILES))
-        try:
-            storage.write_table(decode_contents(spread), target)
-        finally:
-            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
-    return spark.read.parquet(target)
+        tasks = max(spark.sparkContext.defaultParallelism, stored // DECODE_TASK_BYTES)
+        write_decoded(tables.read_intake_content(decoding_session(spark), folder).repartition(tasks, "file_id"), target)
+    return read_decoded(spark, target)
+
+
+def stage_uploads(spark: SparkSession, folder: str, uploads: DataFrame, target: str) -> DataFrame:
+    """Decode the files of a plain folder, which ``uploads`` numbers, like ``stage_decoded``."""
+    if not storage.is_complete(spark, f"{target}/withdrawn"):
+        contents = folders.read_contents(decoding_session(spark), folder)
+        write_decoded(contents.join(uploads.select("stored", "file_id", "run_id"), "stored"), target)
+    return read_decoded(spark, target)
 
 
 @dataclass

@@ -266,6 +266,9 @@ def decode_workbook(content: bytes) -> Iterator[tuple[str, int, list]]:
             raise UnreadableWorkbook(f"damaged sheet {name!r}: {exc}") from exc
 
 
+# Sheet rows that a task holds before it passes them on.
+OUTPUT_ROWS = 2000
+
 # What the standard library raises for damaged archives and parts.
 DAMAGE = (
     zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, OSError, KeyError, ValueError, OverflowError,
@@ -273,37 +276,29 @@ DAMAGE = (
 )
 
 
-def _decode_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-    out = {name: [] for name in _ARROW_SCHEMA.names}
+def _decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[tuple] = []
 
-    def emit(file_id, run_id, sheet, row_no, cells, problem):
-        out["file_id"].append(file_id)
-        out["run_id"].append(run_id)
-        out["sheet"].append(sheet)
-        out["row_no"].append(row_no)
-        out["cells"].append(cells)
-        out["problem"].append(problem)
+    def flush() -> pa.RecordBatch:
+        columns = [pa.array(column, kind) for column, kind in zip(zip(*held), _ARROW_SCHEMA.types)]
+        held.clear()
+        return pa.RecordBatch.from_arrays(columns, schema=_ARROW_SCHEMA)
 
-    cols = batch.to_pydict()
-    for file_id, run_id, content in zip(cols["file_id"], cols["run_id"], cols["content"]):
-        rows = []
+    for file_id, run_id, content in (row for batch in batches for row in zip(*batch.columns)):
+        file_id, run_id, passed_on, start, problem = file_id.as_py(), run_id.as_py(), 0, len(held), None
         try:
-            for sheet, row_no, cells in decode_workbook(content):
-                rows.append((sheet, row_no, [{"kind": k, "text": t, "num": n} for k, t, n in cells]))
+            for sheet, row_no, cells in decode_workbook(content.as_py()):
+                held.append((file_id, run_id, sheet, row_no, [{"kind": k, "text": t, "num": n} for k, t, n in cells], None))
+                if len(held) >= OUTPUT_ROWS:
+                    passed_on += len(held) - start
+                    start = 0
+                    yield flush()
         except (UnreadableWorkbook, *DAMAGE) as exc:
-            emit(file_id, run_id, None, None, None, str(exc) or "unreadable")
-            continue
-        for sheet, row_no, cells in rows:
-            emit(file_id, run_id, sheet, row_no, cells, None)
-        emit(file_id, run_id, None, None, None, None)
-    return pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
-
-
-def _decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        # Decode a few files at a time to bound the memory of one output batch.
-        for start in range(0, batch.num_rows, 8):
-            yield _decode_batch(batch.slice(start, 8))
+            problem = str(exc) or "unreadable"
+            del held[start:]
+        held.append((file_id, run_id, None, passed_on if problem else None, None, problem))
+    if held:
+        yield flush()
 
 
 def decode_contents(files: DataFrame) -> DataFrame:
@@ -311,6 +306,8 @@ def decode_contents(files: DataFrame) -> DataFrame:
 
     Output has the ``sheet_rows`` columns plus ``problem``; rows with a null
     ``sheet`` are one status row per file (``problem`` null when readable).
+    A task passes rows on as it reads them. If a workbook then proves damaged, the ``row_no`` of
+    its status row says how many rows must be withdrawn; see ``grids.read_decoded``.
     The decoder is shipped to the executors by value, so they need only the
     standard library and pyarrow, not this package.
     """

@@ -27,9 +27,8 @@ from ..catalog import BUILT_IN_SUPPLIERS
 from ..operators import requests as request_ops
 from ..operators import routing
 from ..sources import storage, tables
-from ..sources.grids import Grids
+from ..sources.grids import Grids, read_decoded, write_decoded
 from ..sources.storage import Stager
-from ..sources.workbooks import DECODED_SCHEMA, decode_contents
 from ..plans.audit import CycleAudit
 from ..plans.requests import OUTCOME_COLUMNS, RequestAudit
 from .tables import CycleLog, SnapshotTable, _versions
@@ -167,14 +166,13 @@ class ArrivalAudit:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark, out = self.spark, self.out_dir
         storage.write_table(batch.select(*tables.INTAKE_META), f"{out}/seen/batch={batch_id}")
-        decoded = decode_contents(batch.where(F.col("content").isNotNull()))
-        storage.write_table(decoded, f"{out}/decoded/batch={batch_id}")
+        write_decoded(batch.where(F.col("content").isNotNull()), f"{out}/decoded/batch={batch_id}")
         seen = (
             spark.read.schema(SEEN_SCHEMA)
             .parquet(*_batches_up_to(spark, f"{out}/seen", batch_id))
             .dropDuplicates(["file_id"])
         )
-        decoded_all = spark.read.schema(DECODED_SCHEMA).parquet(*_batches_up_to(spark, f"{out}/decoded", batch_id))
+        decoded_all = read_decoded(spark, *_batches_up_to(spark, f"{out}/decoded", batch_id))
         touched = batch.select("run_id").distinct()
         stage = Stager(spark, f"{out}/_stage/batch={batch_id}")
         touched = stage(touched, "touched")

@@ -17,17 +17,17 @@ def load(folder: str):
     grids: dict = defaultdict(lambda: defaultdict(dict))
     for r in rows:
         grids[r["file_id"]][r["sheet"]][r["row_no"]] = [(c["kind"], c["text"], c["num"]) for c in r["cells"]]
+    files = [{k: f[k] for k in ("file_id", "run_id", "path", "file_name", "arrived_at")} for f in intake]
+    return files, {k: dict(v) for k, v in grids.items()} | grids_of(intake)
+
+
+def grids_of(intake: list[dict]) -> dict:
+    """Grids of the uploads whose content is a readable workbook."""
+    grids: dict = defaultdict(lambda: defaultdict(dict))
     for f in intake:
-        if f["content"] is None:
-            continue
         try:
-            decoded = list(decode_workbook(f["content"]))
+            for sheet, row_no, cells in list(decode_workbook(f["content"])) if f["content"] is not None else []:
+                grids[f["file_id"]][sheet][row_no] = list(cells)
         except UnreadableWorkbook:
             continue
-        g = grids[f["file_id"]]
-        for sheet, row_no, cells in decoded:
-            g[sheet][row_no] = list(cells)
-        if not decoded:
-            grids[f["file_id"]] = g
-    files = [{k: f[k] for k in ("file_id", "run_id", "path", "file_name", "arrived_at")} for f in intake]
-    return files, {k: dict(v) for k, v in grids.items()}
+    return {k: dict(v) for k, v in grids.items()}

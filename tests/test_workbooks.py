@@ -1,7 +1,11 @@
 """Decoding workbook bytes into typed sheet rows, alone and as a Spark job."""
 
+import io
+import zipfile
+
 import pytest
 
+from benefit_audit.sources import grids, workbooks
 from benefit_audit.sources.workbooks import UnreadableWorkbook, decode_contents, decode_workbook
 
 from . import xlsx_writer
@@ -64,3 +68,22 @@ def test_spark_job_reports_unreadable_files(spark):
     assert rows == [(1, "unimed", 1), (1, "unimed", 2)]
     status = {r.file_id: r.problem is None for r in out if r.sheet is None}
     assert status == {1: True, 2: False}
+
+
+def test_rows_of_a_workbook_that_proves_damaged_are_withdrawn(spark, monkeypatch, tmp_path):
+    """Tasks pass a few rows on at a time, so damage in the second sheet is found after the first has gone."""
+    monkeypatch.setattr(workbooks, "OUTPUT_ROWS", 3)
+    good = xlsx_writer.workbook({"unimed": {n: {1: n} for n in range(1, 9)}, "total": {1: {1: "x"}}})
+    damaged = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good)) as old, zipfile.ZipFile(damaged, "w") as new:
+        for name in old.namelist():
+            content = old.read(name)
+            new.writestr(name, content[:-20] if name.endswith("sheet2.xml") else content)  # damaged on purpose
+    rows = [(1, "a", good), (2, "a", damaged.getvalue()), (3, "a", b"made-up bytes"), (4, "a", good)]
+    contents = spark.createDataFrame(rows, "file_id bigint, run_id string, content binary").coalesce(1)
+    grids.write_decoded(contents, str(tmp_path))
+    found = grids.read_decoded(spark, str(tmp_path))
+    kept = sorted((r.file_id, r.sheet, r.row_no) for r in workbooks.decoded_rows(found).collect())
+    assert kept == sorted((f, *at) for f in (1, 4) for at in [*(("unimed", n) for n in range(1, 9)), ("total", 1)])
+    assert {(r.file_id, r.readable) for r in workbooks.decode_status(found).collect()} == {(1, True), (2, False), (3, False), (4, True)}
+    assert [r.file_id for r in spark.read.parquet(f"{tmp_path}/withdrawn").collect()] == [2]
