@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import folders, storage, tables
@@ -28,17 +28,31 @@ def decoding_session(spark: SparkSession) -> SparkSession:
     return own
 
 
-def write_decoded(contents: DataFrame, target: str) -> None:
-    """Decode ``file_id, run_id, content`` rows into ``target``, with a list of the files whose rows are withdrawn."""
-    storage.write_table(decode_contents(contents), f"{target}/found")
-    found = contents.sparkSession.read.schema(DECODED_SCHEMA).parquet(f"{target}/found")
-    storage.write_table(found.where("sheet is null and row_no > 0").select("file_id"), f"{target}/withdrawn")
+def write_decoded(contents: DataFrame, target: str, batch: int | None = None, bucket: Column | None = None) -> None:
+    """Decode ``file_id, run_id, content`` rows into ``target``, with a list of the files whose rows are withdrawn.
+
+    A target that grows by batches keeps each in a folder of its own, and its rows in folders by ``bucket``.
+    """
+    part = "" if batch is None else f"/batch={batch}"
+    decoded = decode_contents(contents)
+    if bucket is None:
+        storage.write_table(decoded, f"{target}/found{part}")
+    else:
+        storage.write_table(decoded.withColumn("bucket", bucket), f"{target}/found{part}", ["bucket"])
+    found = contents.sparkSession.read.schema(DECODED_SCHEMA).parquet(f"{target}/found{part}")
+    storage.write_table(found.where("sheet is null and row_no > 0").select("file_id"), f"{target}/withdrawn{part}")
 
 
-def read_decoded(spark: SparkSession, *targets: str) -> DataFrame:
-    """What ``write_decoded`` wrote, without the rows of workbooks that proved damaged further on."""
-    found = spark.read.schema(DECODED_SCHEMA).parquet(*(f"{t}/found" for t in targets))
-    withdrawn = spark.read.schema("file_id bigint").parquet(*(f"{t}/withdrawn" for t in targets))
+def read_decoded(spark: SparkSession, target: str, parts: Column | None = None) -> DataFrame:
+    """What ``write_decoded`` wrote, without the rows of workbooks that proved damaged further on.
+
+    ``parts`` is a condition on ``batch`` and ``bucket``; other folders are not read.
+    """
+    found = spark.read.schema(DECODED_SCHEMA if parts is None else f"{DECODED_SCHEMA}, batch int, bucket int")
+    found = found.parquet(f"{target}/found")
+    if parts is not None:
+        found = found.where(parts).drop("batch", "bucket")
+    withdrawn = spark.read.schema("file_id bigint").parquet(f"{target}/withdrawn").select("file_id")
     return found.join(withdrawn, (found["file_id"] == withdrawn["file_id"]) & found["sheet"].isNotNull(), "left_anti")
 
 

@@ -20,7 +20,7 @@ micro-batch id, so a replayed batch rewrites exactly what it wrote before.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import BUILT_IN_SUPPLIERS
@@ -152,6 +152,14 @@ def stream_request_processing(
     return spark.read.schema(OUTCOME_SCHEMA).parquet(*done)
 
 
+# Folders over which stored history is spread by cycle.
+BUCKETS = 64
+
+
+def cycle_bucket() -> Column:
+    return F.pmod(F.xxhash64("run_id"), F.lit(BUCKETS)).cast("int")
+
+
 class ArrivalAudit:
     """Re-reconciles the cycles touched by each micro-batch of arriving files."""
 
@@ -164,21 +172,25 @@ class ArrivalAudit:
         self.errors = CycleLog(spark, f"{out_dir}/errors", ERROR_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Audit the batch's cycles anew, from all of their files so far.
+
+        Files seen and rows decoded are stored in buckets by cycle; only the buckets of the batch's cycles are read.
+        """
         spark, out = self.spark, self.out_dir
-        storage.write_table(batch.select(*tables.INTAKE_META), f"{out}/seen/batch={batch_id}")
-        write_decoded(batch.where(F.col("content").isNotNull()), f"{out}/decoded/batch={batch_id}")
-        seen = (
-            spark.read.schema(SEEN_SCHEMA)
-            .parquet(*_batches_up_to(spark, f"{out}/seen", batch_id))
-            .dropDuplicates(["file_id"])
-        )
-        decoded_all = read_decoded(spark, *_batches_up_to(spark, f"{out}/decoded", batch_id))
-        touched = batch.select("run_id").distinct()
         stage = Stager(spark, f"{out}/_stage/batch={batch_id}")
-        touched = stage(touched, "touched")
+        batch = batch.withColumn("bucket", cycle_bucket()).persist()  # three tables come from it
+        touched = stage(batch.select("run_id", "bucket").distinct(), "touched")
+        storage.write_table(batch.select(*tables.INTAKE_META, "bucket"), f"{out}/seen/batch={batch_id}", ["bucket"])
+        write_decoded(batch.where(F.col("content").isNotNull()), f"{out}/decoded", batch_id, cycle_bucket())
+        batch.unpersist()
+        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]  # at most BUCKETS
+        parts = (F.col("batch") <= batch_id) & F.col("bucket").isin(buckets)
+        seen = spark.read.schema(f"{SEEN_SCHEMA}, batch int, bucket int").parquet(f"{out}/seen")
+        seen = seen.where(parts).drop("batch", "bucket").dropDuplicates(["file_id"])
+        decoded = read_decoded(spark, f"{out}/decoded", parts)
+        touched = touched.select("run_id")
         routed = routing.route_files(seen.join(touched, "run_id", "left_semi"), self.suppliers)
-        grids = Grids.from_parts(self.sheet_rows, decoded_all)
-        audit = CycleAudit(routed, grids, stage, self.suppliers)
+        audit = CycleAudit(routed, Grids.from_parts(self.sheet_rows, decoded), stage, self.suppliers)
         self.results.write(audit.results, touched, batch_id)
         self.errors.write(audit.errors, touched, batch_id)
 

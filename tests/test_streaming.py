@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from benefit_audit.plans import jobs
 from benefit_audit.sources import storage, tables
+from benefit_audit.sources.grids import read_decoded, write_decoded
 from benefit_audit.streaming import jobs as streams
 
+from . import xlsx_writer
 from .conftest import data_dir
 
 
@@ -47,3 +49,16 @@ def test_routing_and_reconcile_survive_restart(spark):
     assert rows(results, want_results.columns) == rows(want_results)
     want_errors = jobs.cycle_error_report(spark, folder)
     assert rows(errors, want_errors.columns) == rows(want_errors)
+
+
+def test_history_of_other_cycles_is_not_read(spark, tmp_path):
+    book = xlsx_writer.workbook({"unimed": {1: {1: "x"}}})
+    cycles = [f"org{n}_012026" for n in range(4)]
+    rows = spark.createDataFrame([(n, run, book) for n, run in enumerate(cycles)], "file_id bigint, run_id string, content binary")
+    write_decoded(rows, str(tmp_path), 0, streams.cycle_bucket())
+    numbers = {r.run_id: r.bucket for r in rows.select("run_id", streams.cycle_bucket().alias("bucket")).collect()}
+    wanted = numbers[cycles[0]]
+    found = read_decoded(spark, str(tmp_path), F.col("bucket") == wanted)
+    assert {r.run_id for r in found.collect()} == {run for run, bucket in numbers.items() if bucket == wanted}
+    (scan,) = [line for line in found._jdf.queryExecution().toString().splitlines() if "PartitionFilters" in line and "bucket" in line][-1:]
+    assert "bucket#" in scan.split("PartitionFilters")[1]
