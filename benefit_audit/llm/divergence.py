@@ -31,7 +31,7 @@ from .perfect_hash import PerfectHashes, build, word_hashes
 # Different words that a task of the first pass holds before it passes their counts on.
 HELD_WORDS = 1 << 19
 # The most words of a shard; and of a shard's words times its language's sources.
-SHARD_WORDS = 1 << 16
+SHARD_WORDS = 1 << 14
 SHARD_CELLS = 1 << 22
 # The most words whose hashes tasks hold at once, and the most counts beside them.
 PASS_WORDS = 1 << 20
