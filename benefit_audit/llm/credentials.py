@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .columns import unused_name
+
 # Patterns of known forms, in the order in which they are listed.
 PATTERNS = {
     "assign": r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -142,9 +144,10 @@ def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text", secre
     unlikely = F.transform(strings, lambda s: log_likelihood_ratio(s, ratios) > odds)
     others = [c for c in docs.columns if c.lower() != secrets.lower()]
     random = spans_of(body, "random", len(PATTERNS), CANDIDATE, unlikely)
-    found = docs.select(*others, known_forms(body).alias(secrets), random.alias(f"{secrets}_random"))
+    unlike = unused_name(docs, f"{secrets}_random")
+    found = docs.select(*others, known_forms(body).alias(secrets), random.alias(unlike))
     apart = F.filter(
-        f"{secrets}_random",
+        unlike,
         lambda r: ~F.exists(secrets, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])),
     )
     return found.select(*others, F.array_sort(F.concat(secrets, apart)).alias(secrets))

@@ -83,7 +83,7 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 16, doc_id: str =
     """
     stage = Stager(docs.sparkSession)
     kept = [c for c in docs.columns if c.lower() not in ("shard", "slot", "affected")]
-    home, rank, places = (unused_name(docs, n) for n in ("home", "rank", "places"))
+    home, rank, places, place, piece, one = (unused_name(docs, n) for n in ("home", "rank", "places", "place", "slice", "one"))
     # High bits keep equal texts together, low bits tell their documents apart.
     placed = F.shiftleft(F.xxhash64(text), 32).bitwiseOR(F.hash(doc_id).cast("long").bitwiseAND((1 << 32) - 1))
     rows = docs.select(*kept, old_shard.alias(home), placed.alias(rank))
@@ -118,11 +118,14 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 16, doc_id: str =
         "places",
     )
     found = F.element_at(places, _count_upto(F.col(places), F.col(rank), len(dealt)))
-    sharded = rows.join(by_home, F.col(home).eqNullSafe(F.col("of_home"))).withColumn("place", found)
-    sharded = sharded.select(*kept, rank, "place.shard", "place.affected").withColumn("slice", _slice(rank))
+    # Spark may move a filter on the search to the side of the join that has no ranks. It leaves alone what
+    # depends on the order of rows, as this condition, which always holds, seems to.
+    found = F.when(F.monotonically_increasing_id() >= 0, found)
+    sharded = rows.join(by_home, F.col(home).eqNullSafe(F.col("of_home"))).withColumn(place, found)
+    sharded = sharded.select(*kept, rank, f"{place}.shard", f"{place}.affected").withColumn(piece, _slice(rank))
     # "affected" depends on the shard alone; as a key it lets a filter on it act before the texts are shuffled.
     keys = ["shard", "affected"]
-    return running_total(sharded.withColumn("one", F.lit(1)), keys, "slice", [rank, doc_id], "one", "slot").select(
+    return running_total(sharded.withColumn(one, F.lit(1)), keys, piece, [rank, doc_id], one, "slot").select(
         *kept, "shard", "slot", "affected"
     )
 

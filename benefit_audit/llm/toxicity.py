@@ -65,8 +65,8 @@ def fit(
     """Train on up to ``fit_rows`` documents with a label of 0 or 1, drawn by a hash of their id.
 
     ``features`` n-grams enter the regression: those whose log-count ratio is
-    furthest from zero for the number of texts they are in. Without labels of
-    both kinds the model scores every text alike.
+    furthest from zero for the number of texts they are in. Without labelled texts of
+    both kinds there is nothing to learn, and every text scores near 0.
     """
     stage = Stager(docs.sparkSession)
     drawn = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).select(
@@ -74,11 +74,11 @@ def fit(
     )
     drawn = drawn.orderBy(F.xxhash64("labelled"), "labelled", "label").limit(fit_rows)
     # At most fit_rows pairs of integers.
-    known = docs.join(F.broadcast(drawn), F.col(doc_id) == F.col("labelled"))
-    known = stage(known.select("label", F.col(text).cast("binary").alias("text")), "labelled")
+    texts = docs.select(F.col(doc_id).alias("of_doc"), F.col(text).cast("binary").alias("text"))
+    known = stage(texts.join(F.broadcast(drawn), F.col("of_doc") == F.col("labelled")).select("label", "text"), "labelled")
     n_toxic, n = (int(x or 0) for x in known.agg(F.sum("label"), F.count("*")).first())
     if n_toxic in (0, n):
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.log((n_toxic + 1) / (n - n_toxic + 1)))
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -30.0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, 1 << HASH_BITS), np.int64)

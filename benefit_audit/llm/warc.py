@@ -165,7 +165,9 @@ def write_archives(
     writes a file of its own, and only files in the returned table count.
     """
     stage = Stager(pages.sparkSession)
-    chunks = stage(chunk_records(pages, page_id, url, payload, chunk_bytes), "chunks")
+    made = chunk_records(pages, page_id, url, payload, chunk_bytes)
+    made.write.option("compression", "zstd").parquet(f"{stage.root}/chunks")
+    chunks = pages.sparkSession.read.schema(made.schema).parquet(f"{stage.root}/chunks")
     ends = chunks.where("last")
     kinds = stage(record_kinds(ends, dict(pages.dtypes)[page_id], least_bytes), "kinds")
     total = kinds.where("original is null").agg(F.sum("payload_bytes")).first()[0] or 0
@@ -272,4 +274,5 @@ def read_archives(archives: DataFrame, with_data: bool = True, chunk_bytes: int
                     archive.take(4)
         yield from out.flush()
 
-    return archives.select("path").repartition("path").mapInArrow(read, READ)
+    # With a number of its own, Spark doesn't merge partitions that look small: a path stands for a whole archive.
+    return archives.select("path").repartition(max(archives.count(), 1), "path").mapInArrow(read, READ)

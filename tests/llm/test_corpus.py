@@ -127,6 +127,20 @@ def test_shards_are_even_and_numbered_and_few_bytes_move(spark, tmp_path):
     assert stayed > 0.72 * sum(sizes.values())  # three shards keep three quarters
 
 
+def test_resharding_keeps_columns_of_any_name(spark):
+    names = ["place", "slice", "one", "home", "rank", "places", "piece_total", "at"]
+    docs = spark.createDataFrame([(n, f"text {n}", *([f"mine {n}"] * len(names))) for n in range(50)], ["doc_id", "text", *names])
+    for r in sharding.reshard(docs, F.lit(0), shards=4).collect():
+        assert [r[n] for n in names] == [f"mine {r.doc_id}"] * len(names)
+
+
+def test_archives_are_read_by_several_tasks(spark, tmp_path):
+    pages = spark.createDataFrame([(n, "u", f"page {n} " * 200) for n in range(60)], "page_id long, url string, html string")
+    archives = warc.write_archives(pages, f"file://{tmp_path}/warc", archive_bytes=4000)
+    tasks = warc.read_archives(archives).select(F.spark_partition_id().alias("task"), "page_id").collect()
+    assert archives.count() > 4 and len({r.task for r in tasks}) > 4 and len(tasks) == 60
+
+
 def test_archives_return_every_payload(spark, tmp_path):
     pages = [(5, "http://a b/é\n", "x" * 5000), (2, None, "x" * 5000), (3, "u", "é" * 3001), (4, "u", None), (6, "u", "")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
