@@ -154,3 +154,33 @@ def rerun_changes(requests: DataFrame, results: DataFrame) -> DataFrame:
     keys = ["request_id", "previous_request_id", "run_id", "supplier_id", "employee_id"]
     both = now.unionByName(was).groupBy(*keys).agg(F.count("*").alias("sides"), F.first("change").alias("change"))
     return both.where("sides = 1").select(*keys, "change")
+
+
+def invoice_revisions(routed: DataFrame, status: DataFrame, totals: DataFrame) -> DataFrame:
+    """What each usable invoice changed against the usable upload of its cycle and supplier before it, per employee.
+
+    ``status`` has the failure ``code`` of each invoice file, null for usable ones. Employees billed alike are left out.
+    """
+    in_order = Window.partitionBy("run_id", "slot").orderBy("arrived_at", "path", "file_id")
+    usable = routed.join(status.where("code is null"), "file_id", "left_semi")
+    pairs = (
+        usable.withColumn("previous_file_id", F.lag("file_id").over(in_order))
+        .where("previous_file_id is not null")
+        .select("file_id", "previous_file_id", "run_id", F.col("slot").alias("supplier_id"))
+    )
+    billed = {"billed_deduction": "deduction", "billed_cost": "cost", "covered_lives": "lives"}
+    side = lambda name: totals.select(
+        F.col("file_id").alias("of_file"), "employee_id", *(F.col(c).alias(f"{name}_{to}") for c, to in billed.items())
+    )
+    keys = [*pairs.columns, "employee_id"]
+    now = pairs.join(side("current"), F.col("file_id") == F.col("of_file")).drop("of_file")
+    before = pairs.join(side("previous"), F.col("previous_file_id") == F.col("of_file")).drop("of_file")
+    alike = F.lit(True)
+    for to in billed.values():
+        alike &= F.col(f"previous_{to}").eqNullSafe(F.col(f"current_{to}"))
+    change = (
+        F.when(F.col("previous_lives").isNull(), "added").when(F.col("current_lives").isNull(), "removed").otherwise("changed")
+    )
+    return now.join(before, keys, "full_outer").where(~alike).select(
+        *keys, change.alias("change"), *(f"{name}_{to}" for to in billed.values() for name in ("previous", "current"))
+    )

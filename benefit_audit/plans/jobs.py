@@ -14,13 +14,22 @@ scheduled audit job feeds downstream reports.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..catalog import BUILT_IN_SUPPLIERS, LEDGER_SLOT, expected_sheet_expr, supplier_catalog
-from ..operators import cooperative, followups, layout, ledger, lines, loaders, reports, requests, routing, trends
+from ..catalog import (
+    BUILT_IN_SUPPLIERS,
+    LEDGER_SHEET,
+    LEDGER_SLOT,
+    expected_sheet_expr,
+    supplier_catalog,
+    with_known_layout,
+)
+from ..functions.folding import fold
+from ..operators import cooperative, followups, layout, ledger, lines, loaders, remedies, reports, requests, routing, trends
 from ..schemas import ERROR_COLUMNS, RESULT_COLUMNS, SHEET_ROWS
 from ..sources import folders, storage, tables
 from ..sources.grids import Grids, stage_decoded, stage_uploads
@@ -541,6 +550,31 @@ def rerun_changes(spark: SparkSession, folder: str) -> DataFrame:
     return followups.rerun_changes(Workspace(spark, folder).requests, request_results(spark, folder))
 
 
+def invoice_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """What a supplier changed when it sent an invoice again: employees added, removed or billed differently."""
+    ws = Workspace(spark, folder)
+    return followups.invoice_revisions(ws.routed, ws.all_files.invoice_status, ws.all_files.totals_by_file)
+
+
+def unassigned_lives(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed lives dropped for lack of an employee number, and whose they are by their family's certificate."""
+    files = Workspace(spark, folder).cycle.files
+    return remedies.unassigned_lives(files.headers, files.invoice_rows)
+
+
+def fixable_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices that only accents, capitals or spaces in names and headings keep out of the audit.
+
+    The audit runs a second time with all of these folded, and the results it gains are the answer.
+    """
+    ws = Workspace(spark, folder)
+    stage = ws.stage.sub("folded")
+    sheets = sorted({s.sheet for s in with_known_layout(ws.suppliers)} | {LEDGER_SHEET})
+    grids = replace(ws.grids, rows=stage(remedies.folded_grid(ws.grids.rows, sheets), "rows"))
+    routed = routing.route_files(ws.intake.withColumn("file_name", fold(F.col("file_name"))), ws.suppliers)
+    return remedies.fixable_failures(CycleAudit(routed, grids, stage, ws.suppliers).results, ws.results, ws.errors)
+
+
 # --- across cycles ------------------------------------------------------------
 
 
