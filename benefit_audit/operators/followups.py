@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..catalog import BUILT_IN_SUPPLIERS, LEDGER_SHEET, LEDGER_SLOT, LEDGER_SUBHEADERS, STATUS_OK, display_name_expr, supplier_ids
+from ..catalog import BUILT_IN_SUPPLIERS, LEDGER_SLOT, LEDGER_SUBHEADERS, STATUS_OK, display_name_expr, supplier_ids
 from ..functions.cells import cell_at, cell_norm, convertible_money, is_numeric_nonzero, numeric_or_zero
 from ..functions.formatting import status_label
 from ..functions.periods import employer_of
@@ -59,22 +59,18 @@ def invoice_payment_check(
     )
 
 
-def unaudited_blocks(headers: DataFrame, grids: DataFrame, suppliers=BUILT_IN_SUPPLIERS) -> DataFrame:
+def unaudited_blocks(headers: DataFrame, suppliers=BUILT_IN_SUPPLIERS) -> DataFrame:
     """``file_id, run_id, benefit, deduction_col`` for ledger blocks that carry no registered supplier's label.
 
     A block is a titled header cell above a cell naming an invoice amount; it
     reaches up to the next titled cell. ``deduction_col`` is null when the block has none.
     """
     invoice, deduction, _ = LEDGER_SUBHEADERS
-    ledgers = headers.where((F.col("slot") == LEDGER_SLOT) & F.col("header_row").isNotNull()).select(
-        "file_id", "run_id", "header_cells", (F.col("header_row") + 1).alias("row_no")
-    )
-    row_text = F.lower(F.concat_ws(" ", F.col("cells.text")))
-    below = grids.where((F.col("sheet") == LEDGER_SHEET) & row_text.contains(invoice)).select(
-        "file_id", "row_no", F.col("cells").alias("below")
+    ledgers = headers.where((F.col("slot") == LEDGER_SLOT) & F.col("below_cells").isNotNull()).select(
+        "file_id", "run_id", "header_cells", F.col("below_cells").alias("below")
     )
     titled = F.transform("header_cells", lambda c, i: F.when(cell_norm(c) != "", i + 1))
-    starts = ledgers.join(below, ["file_id", "row_no"]).withColumn("titles", F.filter(titled, lambda p: p.isNotNull()))
+    starts = ledgers.withColumn("titles", F.filter(titled, lambda p: p.isNotNull()))
     spans = F.transform(
         "titles",
         lambda p, n: F.struct(p.alias("start"), F.coalesce(F.get("titles", n + 1), F.size("below") + 1).alias("until")),

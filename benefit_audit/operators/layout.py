@@ -15,7 +15,6 @@ from ..catalog import (
     LEDGER_BLOCK_WIDTH,
     LEDGER_KEY_HEADER,
     LEDGER_NAME_HEADER,
-    LEDGER_SHEET,
     LEDGER_SLOT,
     LEDGER_SUBHEADERS,
     expected_sheet_expr,
@@ -72,30 +71,46 @@ def sheet_of_interest(grids: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def locate_headers(routed: DataFrame, grids: DataFrame, readable: DataFrame, suppliers=BUILT_IN_SUPPLIERS) -> DataFrame:
-    """One row per routed file with a grid.
+    """One row per routed file with a grid, from one pass over it.
 
     ``sheet_found`` tells whether the expected sheet has any row; ``header_row``
     is the first row holding the anchors (``matricula titular`` for invoices,
-    ``mat`` and ``nome`` for the ledger); ``header_cells`` are that row's cells.
+    ``mat`` and ``nome`` for the ledger); ``header_cells`` are that row's cells, and for a ledger
+    ``below_cells`` those of the row after it.
     """
     files = expected_sheets(routed, suppliers).join(readable.select("file_id"), "file_id", "left_semi")
-    rows = sheet_of_interest(grids, files)
-    is_ledger = F.col("slot") == LEDGER_SLOT
+    cells, is_ledger = F.col("cells"), F.col("slot") == LEDGER_SLOT
     anchor = F.when(
-        is_ledger,
-        _has_norm(F.col("cells"), LEDGER_KEY_HEADER) & _has_norm(F.col("cells"), LEDGER_NAME_HEADER),
-    ).otherwise(_invoice_anchor(F.col("cells"), suppliers))
-    # Only anchor rows carry their cells into the aggregation.
-    first = rows.where(anchor).groupBy("file_id").agg(F.min(F.struct("row_no", "cells")).alias("h"))
-    sheets = rows.select("file_id").distinct().withColumn("_sheet", F.lit(True))
-    return files.join(sheets, "file_id", "left").join(first, "file_id", "left").select(
+        is_ledger, _has_norm(cells, LEDGER_KEY_HEADER) & _has_norm(cells, LEDGER_NAME_HEADER)
+    ).otherwise(_invoice_anchor(cells, suppliers))
+    # A row without the word "fatura" resolves no block, exactly like a missing row.
+    below = is_ledger & _row_text(cells).contains(LEDGER_SUBHEADERS[0])
+    # Rows that may be a header, or the one below it, meet at the header's row number. All others only
+    # tell that the sheet exists, which takes one row for each file and task to the shuffle.
+    none = F.lit(None).cast(grids.schema["cells"].dataType)
+    part = lambda at, header, under: F.struct(at.cast("int").alias("at"), header.alias("header"), under.alias("under"))
+    parts = F.array(
+        part(F.lit(None), none, none),
+        F.when(anchor, part(F.col("row_no"), cells, none)),
+        F.when(below, part(F.col("row_no") - 1, none, cells)),
+    )
+    found = (
+        sheet_of_interest(grids, files)
+        .select("file_id", F.explode(F.filter(parts, lambda p: p.isNotNull())).alias("p"))
+        .groupBy("file_id", "p.at")
+        .agg(F.max("p.header").alias("header"), F.max("p.under").alias("under"))
+        .groupBy("file_id")
+        .agg(F.min(F.when(F.col("header").isNotNull(), F.struct("at", "header", "under"))).alias("h"), F.lit(True).alias("_sheet"))
+    )
+    return files.join(found, "file_id", "left").select(
         "file_id",
         "run_id",
         "slot",
         "expected_sheet",
         F.col("_sheet").isNotNull().alias("sheet_found"),
-        F.col("h.row_no").alias("header_row"),
-        F.col("h.cells").alias("header_cells"),
+        F.col("h.at").alias("header_row"),
+        F.col("h.header").alias("header_cells"),
+        F.col("h.under").alias("below_cells"),
     )
 
 
@@ -149,7 +164,7 @@ def resolve_invoice_layouts(headers: DataFrame, suppliers=BUILT_IN_SUPPLIERS) ->
     )
 
 
-def resolve_ledger_blocks(headers: DataFrame, grids: DataFrame, suppliers=BUILT_IN_SUPPLIERS) -> DataFrame:
+def resolve_ledger_blocks(headers: DataFrame, suppliers=BUILT_IN_SUPPLIERS) -> DataFrame:
     """Each supplier's block in a ledger's two-row header.
 
     One row per ledger file with a header row and per catalog supplier. The
@@ -157,19 +172,11 @@ def resolve_ledger_blocks(headers: DataFrame, grids: DataFrame, suppliers=BUILT_
     columns and may run into the next block, as the layout rules allow.
     """
     ledgers = headers.where((F.col("slot") == LEDGER_SLOT) & F.col("header_row").isNotNull())
-    # A row without the word "fatura" resolves no block, exactly like a missing row,
-    # so only rows holding it need to reach the join.
-    sub_rows = grids.where(
-        (F.col("sheet") == LEDGER_SHEET) & _row_text(F.col("cells")).contains(LEDGER_SUBHEADERS[0])
-    ).select("file_id", F.col("row_no").alias("_sub_row"), F.col("cells").alias("sub_cells"))
-    with_sub = ledgers.withColumn("_sub_row", F.col("header_row") + 1).join(
-        sub_rows, ["file_id", "_sub_row"], "left"
-    )
     labels = F.explode(
         F.array(*[F.struct(F.lit(s.supplier_id).alias("supplier_id"), F.lit(s.ledger_label).alias("label")) for s in suppliers])
     ).alias("sup")
     cells = F.col("header_cells")
-    sub = F.coalesce(F.col("sub_cells"), F.array().cast(grids.schema["cells"].dataType))
+    sub = F.coalesce(F.col("below_cells"), F.array().cast(headers.schema["below_cells"].dataType))
     block = F.col("block_col")
     fatura, desconto, custo = LEDGER_SUBHEADERS
 
@@ -180,7 +187,7 @@ def resolve_ledger_blocks(headers: DataFrame, grids: DataFrame, suppliers=BUILT_
         )
 
     return (
-        with_sub.select("*", labels)
+        ledgers.select("*", labels)
         .withColumn("supplier_id", F.col("sup.supplier_id"))
         .withColumn(
             "key_col",

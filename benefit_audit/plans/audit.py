@@ -89,7 +89,7 @@ class FileAudit:
 
     @cached_property
     def ledger_blocks(self) -> DataFrame:
-        return self.stage(layout.resolve_ledger_blocks(self.headers, self.rows, self.suppliers), "ledger_blocks")
+        return self.stage(layout.resolve_ledger_blocks(self.headers, self.suppliers), "ledger_blocks")
 
     @cached_property
     def invoice_rows(self) -> DataFrame:

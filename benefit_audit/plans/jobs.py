@@ -531,7 +531,7 @@ def unaudited_benefits(spark: SparkSession, folder: str) -> DataFrame:
     """Benefits that payroll deducts although no registered supplier covers them."""
     ws = Workspace(spark, folder)
     files = ws.cycle.files
-    blocks = ws.stage(followups.unaudited_blocks(files.headers, files.rows, ws.suppliers), "unaudited_blocks")
+    blocks = ws.stage(followups.unaudited_blocks(files.headers, ws.suppliers), "unaudited_blocks")
     return followups.unaudited_benefits(blocks, files.ledger_key_rows)
 
 

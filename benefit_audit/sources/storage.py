@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Bumped whenever the layout of staged tables changes, so old stages are not reused.
-STAGE_FORMAT = "benefit-audit-stage-1"
+STAGE_FORMAT = "benefit-audit-stage-2"
 
 
 # Optional runtime setting naming a sub-folder of the work area, to keep the

@@ -79,6 +79,6 @@ def test_whole_invoice_and_benefits_without_a_supplier(spark):
     assert results and not errors
     paid = followups.invoice_payment_check(cycle.results, cycle.files.invoice_rows, cycle.files.ledger_rows).collect()
     assert [tuple(r) for r in paid] == [(RUN, "bradesco_dental", D("24.5"), D("24.5"), D(0), True)]
-    blocks = followups.unaudited_blocks(cycle.files.headers, cycle.files.rows)
+    blocks = followups.unaudited_blocks(cycle.files.headers)
     found = followups.unaudited_benefits(blocks, cycle.files.ledger_key_rows).collect()
     assert [tuple(r) for r in found] == [("seguro de vida", 1, 1, D(3))]
