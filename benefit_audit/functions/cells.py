@@ -80,6 +80,11 @@ def numeric_money(cell: Column) -> Column:
     return F.when(is_numeric(cell), cell.num.try_cast(MONEY))
 
 
+def beyond_money(cell: Column) -> Column:
+    """Whether a cell holds a number that no amount of money can, which the audit otherwise reads as nothing."""
+    return is_numeric(cell) & cell.num.isNotNull() & numeric_money(cell).isNull()
+
+
 def text_money(cell: Column) -> Column:
     """Money parsed from numeric text (surrounding white space allowed)."""
     stripped = strip_space(cell.text)

@@ -79,7 +79,8 @@ def invoice_rows(layouts: DataFrame, grids: DataFrame, suppliers=BUILT_IN_SUPPLI
     ded_ok = F.when(truthy_rule, is_truthy(ded)).otherwise(is_numeric(ded))
     reason = (
         F.when(~is_numeric(key), F.lit("key_not_numeric"))
-        .when(~is_numeric_nonzero(key), F.lit("key_zero"))
+        .when(key["num"] == 0, F.lit("key_zero"))
+        .when(~is_numeric_nonzero(key), F.lit("key_out_of_range"))
         .when(~ded_ok, F.when(truthy_rule, F.lit("deduction_empty_or_zero")).otherwise(F.lit("deduction_not_numeric")))
     )
     deduction = F.when(truthy_rule, convertible_money(ded)).otherwise(numeric_money(ded))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..catalog import STATUS_OK
-from ..functions.cells import cell_norm, convertible_money, is_numeric, is_numeric_nonzero, strip_space, to_key
+from ..functions.cells import beyond_money, cell_at, cell_norm, convertible_money, is_numeric, is_numeric_nonzero, strip_space, to_key
 from ..functions.folding import fold
 from ..functions.periods import employer_of
 
@@ -85,3 +85,26 @@ def unassigned_lives(headers: DataFrame, invoice_rows: DataFrame) -> DataFrame:
             convertible_money(F.col("deduction_cell")).alias("deduction"),
         )
     )
+
+
+def amounts_out_of_range(invoice_rows: DataFrame, ledger_key_rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Amounts of invoices and ledgers that are too large for money, in rows with an employee number.
+
+    The audit can't count them, so a result that rests on one is wrong until the file is corrected.
+    """
+    ids = ["file_id", "run_id", "supplier_id", "row_no"]
+    role = lambda name, cell: F.struct(F.lit(name).alias("role"), cell.alias("cell"))
+    billed = invoice_rows.where(is_numeric_nonzero(F.col("key_cell"))).select(
+        *ids, F.array(role("deduction", F.col("deduction_cell")), role("cost", F.col("cost_cell"))).alias("amounts")
+    )
+    places = blocks.select("file_id", "supplier_id", "invoice_col", "deduction_col", "cost_col")
+    expected = ledger_key_rows.join(places, "file_id").select(
+        *ids,
+        F.array(*(role(f"expected_{n}", cell_at(F.col("cells"), F.col(f"{n}_col"))) for n in ("invoice", "deduction", "cost"))).alias(
+            "amounts"
+        ),
+    )
+    found = F.explode(F.filter("amounts", lambda a: F.coalesce(beyond_money(a["cell"]), F.lit(False))))
+    return billed.unionByName(expected).select(*ids, found.alias("a")).select(
+        *ids, F.col("a.role").alias("role"), F.col("a.cell.num").alias("amount")
+    )

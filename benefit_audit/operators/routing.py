@@ -201,7 +201,8 @@ def winners_as_of(routed: DataFrame, moments: DataFrame, suppliers=BUILT_IN_SUPP
     An as-of join without pairing rows: files and moments share one timeline per
     (cycle, slot), files first at equal times, and a running maximum of
     ``(arrived_at, path)`` and a running file count give each moment its winner
-    and candidate count. Slots with no file yet give no row.
+    and candidate count. Both run within each day, and then across the days before it, so that no
+    task orders a whole timeline. Slots with no file yet give no row.
     """
     slots = [LEDGER_SLOT] + [s.supplier_id for s in suppliers]
     best = F.struct("arrived_at", "path", "file_id", "file_name")
@@ -221,16 +222,20 @@ def winners_as_of(routed: DataFrame, moments: DataFrame, suppliers=BUILT_IN_SUPP
         F.lit(None).cast(files.schema["_file"].dataType).alias("_file"),
         "request_id",
     )
-    timeline = (
-        Window.partitionBy("run_id", "slot")
-        .orderBy("_t", "_order")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    keys = ["run_id", "slot", "_day"]
+    events = files.unionByName(marks).withColumn("_day", F.to_date("_t"))
+    within = Window.partitionBy(*keys).orderBy("_t", "_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("run_id", "slot").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy(*keys).agg(F.max("_file").alias("_last"), F.count("_file").alias("_files")).select(
+        *keys, F.max("_last").over(before).alias("_best_before"), F.sum("_files").over(before).alias("_files_before")
     )
     return (
-        files.unionByName(marks)
-        .withColumn("_best", F.max("_file").over(timeline))
-        .withColumn("candidates", F.count("_file").over(timeline))
-        .where((F.col("_order") == 1) & F.col("_best").isNotNull())
+        events.withColumn("_best_today", F.max("_file").over(within))
+        .withColumn("_files_today", F.count("_file").over(within))
+        .where(F.col("_order") == 1)
+        .join(days, keys)
+        .withColumn("_best", F.greatest("_best_today", "_best_before"))
+        .where(F.col("_best").isNotNull())
         .select(
             "request_id",
             "run_id",
@@ -238,7 +243,7 @@ def winners_as_of(routed: DataFrame, moments: DataFrame, suppliers=BUILT_IN_SUPP
             F.col("_best.file_id").alias("file_id"),
             F.col("_best.file_name").alias("file_name"),
             F.col("_best.arrived_at").alias("arrived_at"),
-            "candidates",
+            (F.col("_files_today") + F.coalesce("_files_before", F.lit(0))).alias("candidates"),
         )
     )
 

@@ -562,6 +562,12 @@ def unassigned_lives(spark: SparkSession, folder: str) -> DataFrame:
     return remedies.unassigned_lives(files.headers, files.invoice_rows)
 
 
+def amounts_out_of_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Amounts in winning invoices and ledgers that are too large to be money, which no result counts."""
+    files = Workspace(spark, folder).cycle.files
+    return remedies.amounts_out_of_range(files.invoice_rows, files.ledger_key_rows, files.ledger_blocks)
+
+
 def fixable_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices that only accents, capitals or spaces in names and headings keep out of the audit.
 

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from benefit_audit.functions.folding import fold
+from benefit_audit.operators import lines, remedies
 from benefit_audit.plans import jobs
 
-from . import brute_force, inputs
+from . import brute_force, inputs, sheets
 from .conftest import data_dir
+from .test_small_cases import RUN, build
 
 NAMES = ["sf0.01", "odd"]
 
@@ -116,3 +118,17 @@ def test_fixable_failures(spark, name):
         (*k, codes.get(k), len(employees), len(divergent)) for k, (employees, divergent) in want.items()
     )
     assert want or name != "sf0.01"
+
+
+def test_amounts_and_keys_out_of_range_are_reported(spark):
+    files, rows = build()
+    rows += sheets.grid(1, RUN, "bradesco", {30: [None, 101, 1, 1e30, 5], 31: [None, 1e30, 1, 2, 3]})
+    rows += sheets.grid(2, RUN, "unimed", {30: [101, 5, 1e17], 31: ["no key", 1e30, 1]})
+    rows += sheets.grid(3, RUN, "total", {30: [101, "A", 1, 2, 3, 4, -1e20, 5], 31: [0, "B", 1e30]})
+    _, _, cycle = sheets.audit(spark, files, rows)
+    found = remedies.amounts_out_of_range(cycle.files.invoice_rows, cycle.files.ledger_key_rows, cycle.files.ledger_blocks)
+    assert sorted((r.supplier_id, r.row_no, r.role, r.amount) for r in found.collect()) == [
+        ("bradesco_dental", 30, "deduction", 1e30), ("unimed", 30, "cost", 1e17), ("unimed", 30, "expected_deduction", -1e20)
+    ]
+    dropped = {(r.file_id, r.row_no): r.reason for r in lines.dropped_lines(cycle.files.invoice_rows).collect()}
+    assert (dropped[1, 31], dropped[1, 11]) == ("key_out_of_range", "key_zero")
