@@ -8,12 +8,12 @@ random strings are. Everything is written in Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .columns import unused_name
-
 # Patterns of known forms, in the order in which they are listed.
 PATTERNS = {
     "assign": r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -31,6 +31,23 @@ BACKOFF = 10.0
 SPAN = "array<struct<start: int, kind_no: int, end: int, kind: string>>"
 
 
+def running(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each item of an array combined with all items before it, as in a running total.
+
+    Every pass combines items twice as far apart as the pass before, so ``n`` items take ``n log n`` steps;
+    appending to a growing array would take ``n * n``. ``combine`` gets the earlier part first.
+    """
+    apart = F.array(*(F.lit(1 << n) for n in range(31)))
+    return F.aggregate(
+        apart,
+        items,
+        lambda done, step: F.when(
+            step < F.size(done),
+            F.transform(done, lambda x, i: F.when(i >= step, combine(F.get(done, i - step), x)).otherwise(x)),
+        ).otherwise(done),
+    )
+
+
 def spans_of(text: Column, kind: str, kind_no: int, pattern: str, kept: Column | None = None) -> Column:
     """Character spans of a pattern's matches, leftmost first and without overlap.
 
@@ -40,32 +57,46 @@ def spans_of(text: Column, kind: str, kind_no: int, pattern: str, kept: Column |
     """
     between = F.split(text, pattern, -1)
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    walk = F.aggregate(
-        F.arrays_zip(F.transform(matches, F.length).alias("long"), F.transform(between, F.length).alias("gap")),
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found")),
-        lambda done, step: F.struct(
-            (done["at"] + step["gap"] + F.coalesce(step["long"], F.lit(0))).alias("at"),
-            F.when(
-                step["long"].isNotNull(),
-                F.array_append(
-                    done["found"],
-                    F.struct(
-                        (done["at"] + step["gap"]).alias("start"),
-                        F.lit(kind_no).alias("kind_no"),
-                        (done["at"] + step["gap"] + step["long"]).alias("end"),
-                        F.lit(kind).alias("kind"),
-                    ),
-                ),
-            )
-            .otherwise(done["found"])
-            .alias("found"),
+    steps = F.zip_with(
+        matches,
+        between,
+        lambda match, gap: F.struct(F.length(match).alias("long"), (F.length(gap) + F.length(match)).alias("end")),
+    )
+    ends = running(
+        F.filter(steps, lambda x: x["long"].isNotNull()),  # the text after the last match has none
+        lambda before, x: F.struct(x["long"].alias("long"), (before["end"] + x["end"]).alias("end")),
+    )
+    spans = F.transform(
+        ends,
+        lambda x: F.struct(
+            (x["end"] - x["long"]).alias("start"), F.lit(kind_no).alias("kind_no"), x["end"].alias("end"), F.lit(kind).alias("kind")
         ),
-    )["found"]
+    )
     if kept is not None:
-        walk = F.transform(
-            F.filter(F.arrays_zip(walk.alias("span"), kept.alias("good")), lambda x: x["good"]), lambda x: x["span"]
+        spans = F.transform(
+            F.filter(F.arrays_zip(spans.alias("span"), kept.alias("good")), lambda x: x["good"]), lambda x: x["span"]
         )
-    return F.when(text.rlike(pattern), walk).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array()).cast(SPAN)
+
+
+def without_overlaps(spans: Column, kind_no: int) -> Column:
+    """``spans``, sorted, without those of ``kind_no`` that a span of another kind overlaps.
+
+    Such a span begins later than another one ends, and ends before the next one begins.
+    """
+    other = lambda span: span["kind_no"] != kind_no
+    marked = lambda of, value, none: F.transform(
+        of, lambda s: F.struct(s.alias("span"), F.when(other(s), value(s)).otherwise(F.lit(none)).alias("bound"))
+    )
+    keep_bound = lambda pick: lambda before, x: F.struct(x["span"].alias("span"), pick(before["bound"], x["bound"]).alias("bound"))
+    clear = lambda x, free: F.filter(x, lambda s: other(s["span"]) | free(s))
+    after = clear(running(marked(spans, lambda s: s["end"], 0), keep_bound(F.greatest)), lambda s: s["bound"] <= s["span"]["start"])
+    backwards = F.reverse(F.transform(after, lambda s: s["span"]))
+    before = clear(
+        running(marked(backwards, lambda s: s["start"], (1 << 31) - 1), keep_bound(F.least)),
+        lambda s: s["bound"] >= s["span"]["end"],
+    )
+    return F.reverse(F.transform(before, lambda s: s["span"]))
 
 
 def known_forms(text: Column) -> Column:
@@ -144,10 +175,5 @@ def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text", secre
     unlikely = F.transform(strings, lambda s: log_likelihood_ratio(s, ratios) > odds)
     others = [c for c in docs.columns if c.lower() != secrets.lower()]
     random = spans_of(body, "random", len(PATTERNS), CANDIDATE, unlikely)
-    unlike = unused_name(docs, f"{secrets}_random")
-    found = docs.select(*others, known_forms(body).alias(secrets), random.alias(unlike))
-    apart = F.filter(
-        unlike,
-        lambda r: ~F.exists(secrets, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])),
-    )
-    return found.select(*others, F.array_sort(F.concat(secrets, apart)).alias(secrets))
+    both = F.array_sort(F.concat(known_forms(body), random))
+    return docs.select(*others, without_overlaps(both, len(PATTERNS)).alias(secrets))
