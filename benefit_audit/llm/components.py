@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import Stager
 
+# Tasks over which the links of one node are spread.
+PIECES = 16
+
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``node, component`` for every node that has a link; a component is named by its smallest node.
@@ -15,8 +18,9 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     node of its component: each node passes its smallest neighbour to its larger
     neighbours, then to its smaller ones. The number of links never grows, the
     smallest neighbour is found by a map-side combined minimum, and each round
-    is written out, so no node's links are gathered in one task and a lost
-    executor repeats one round at most. Links with a null end are ignored.
+    is written out, so a lost executor repeats one round at most. A node's links
+    meet that minimum in ``PIECES`` groups, so a node that is linked with a third
+    of all others keeps no task waiting. Links with a null end are ignored.
     """
     stage = Stager(links.sparkSession)
     large, small = F.greatest(a, b).alias("u"), F.least(a, b).alias("v")
@@ -33,9 +37,20 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
 def _to_smallest(neighbours: DataFrame, moved: DataFrame) -> DataFrame:
     """Links of ``moved`` (u to v) hung below the smallest of u and its neighbours, with u itself."""
-    smallest = neighbours.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("least"))
-    smallest = smallest.withColumn("least", F.least("node", "least"))
-    hung = moved.join(smallest, moved["u"] == smallest["node"]).select(F.col("v").alias("u"), F.col("least").alias("v"))
+    piece = F.pmod(F.xxhash64("v"), F.lit(PIECES)).cast("int")
+    smallest = (
+        neighbours.select("u", "v", F.element_at(F.array(*(F.lit(1 << n) for n in range(PIECES))), piece + 1).alias("bit"))
+        .groupBy(F.col("u").alias("node"))
+        .agg(F.min("v").alias("least"), F.bit_or("bit").alias("bits"))
+        .withColumn("least", F.least("node", "least"))
+    )
+    # One row for each piece that has links: never more rows than links.
+    occurring = F.filter(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda n: F.getbit("bits", n) == 1)
+    least = smallest.select("node", "least", F.explode(occurring).alias("of_piece"))
+    moved = moved.withColumn("piece", piece)
+    hung = moved.join(least, (moved["u"] == least["node"]) & (moved["piece"] == least["of_piece"])).select(
+        F.col("v").alias("u"), F.col("least").alias("v")
+    )
     own = smallest.select(F.col("node").alias("u"), F.col("least").alias("v"))
     return hung.unionByName(own).where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
 
