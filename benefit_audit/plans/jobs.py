@@ -30,7 +30,7 @@ from ..catalog import (
 )
 from ..functions.folding import fold
 from ..operators import cooperative, followups, layout, ledger, lines, loaders, remedies, reports, requests, routing, trends
-from ..schemas import ERROR_COLUMNS, RESULT_COLUMNS, SHEET_ROWS
+from ..schemas import ERROR_COLUMNS, ERROR_SCHEMA, RESULT_COLUMNS, RESULT_SCHEMA, SHEET_ROWS
 from ..sources import folders, storage, tables
 from ..sources.grids import Grids, stage_decoded, stage_uploads
 from ..sources.storage import Stager
@@ -38,14 +38,6 @@ from ..sources.workbooks import decode_status, decoded_rows
 from .audit import CycleAudit, FileAudit
 from .requests import RequestAudit, RequestProcessor
 
-RESULT_SCHEMA = (
-    "run_id string, supplier_id string, employee_id bigint, employee_name string, "
-    "expected_deduction decimal(24,8), expected_invoice decimal(24,8), expected_cost decimal(24,8), "
-    "billed_deduction decimal(24,8), billed_cost decimal(24,8), covered_lives bigint, "
-    "difference decimal(24,8), status string"
-)
-ERROR_SCHEMA = "run_id string, supplier_id string, stage string, code string"
-
 
 class Workspace:
     """Lazily built inputs and shared stages of the jobs over one folder."""

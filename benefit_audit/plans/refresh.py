@@ -14,18 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..catalog import BUILT_IN_SUPPLIERS
 from ..operators import routing
+from ..schemas import ERROR_SCHEMA, RESULT_SCHEMA
 from ..sources.grids import Grids
 from ..sources.storage import Stager
 from ..streaming.tables import CycleLog, _versions
 from .audit import CycleAudit
 
-RESULT_SCHEMA = (
-    "run_id string, supplier_id string, employee_id bigint, employee_name string, "
-    "expected_deduction decimal(24,8), expected_invoice decimal(24,8), expected_cost decimal(24,8), "
-    "billed_deduction decimal(24,8), billed_cost decimal(24,8), covered_lives bigint, "
-    "difference decimal(24,8), status string"
-)
-ERROR_SCHEMA = "run_id string, supplier_id string, stage string, code string"
 FILES_SCHEMA = "run_id string, file_id bigint"
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..catalog import BUILT_IN_SUPPLIERS, STATUS_OK
 from ..operators import routing
-from ..schemas import RESULT_COLUMNS
+from ..schemas import ERROR_SCHEMA, RESULT_COLUMNS, RESULT_SCHEMA
 from ..sources import storage
 from ..sources.grids import Grids
 from ..sources.storage import Stager
@@ -44,13 +44,8 @@ OUTCOME_SCHEMA = (
     "request_id bigint, run_id string, ready boolean, suppliers_ok int, suppliers_failed int, "
     "result_rows bigint, divergent_rows bigint, batch int"
 )
-REQUEST_RESULT_SCHEMA = (
-    "request_id bigint, run_id string, supplier_id string, employee_id bigint, employee_name string, "
-    "expected_deduction decimal(24,8), expected_invoice decimal(24,8), expected_cost decimal(24,8), "
-    "billed_deduction decimal(24,8), billed_cost decimal(24,8), covered_lives bigint, "
-    "difference decimal(24,8), status string, batch int"
-)
-REQUEST_ERROR_SCHEMA = "request_id bigint, run_id string, supplier_id string, stage string, code string, batch int"
+REQUEST_RESULT_SCHEMA = f"request_id bigint, {RESULT_SCHEMA}, batch int"
+REQUEST_ERROR_SCHEMA = f"request_id bigint, {ERROR_SCHEMA}, batch int"
 
 
 class RequestAudit(ScopedAudit):

@@ -57,6 +57,15 @@ RESULT_COLUMNS = [
 
 ERROR_COLUMNS = ["run_id", "supplier_id", "stage", "code"]
 
+# The same as stored, to read tables without looking into their files.
+RESULT_SCHEMA = (
+    "run_id string, supplier_id string, employee_id bigint, employee_name string, "
+    "expected_deduction decimal(24,8), expected_invoice decimal(24,8), expected_cost decimal(24,8), "
+    "billed_deduction decimal(24,8), billed_cost decimal(24,8), covered_lives bigint, "
+    "difference decimal(24,8), status string"
+)
+ERROR_SCHEMA = "run_id string, supplier_id string, stage string, code string"
+
 
 class SchemaMismatch(ValueError):
     """A DataFrame does not have the columns and types a stage requires."""

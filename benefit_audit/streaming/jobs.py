@@ -6,32 +6,31 @@ more than once). Every query checkpoints its progress under ``out_dir``, so a
 restart resumes from the last committed micro-batch; outputs are written per
 micro-batch id, so a replayed batch rewrites exactly what it wrote before.
 
-* Routing and readiness are streaming aggregations over ``dropDuplicates``
-  (state holds one entry per file and per cycle or slot) whose updated rows are
-  upserted into small snapshot tables.
-* Request processing deduplicates requests in streaming state and reconciles
-  each micro-batch's new requests with the batch planner.
+* Repeated deliveries are recognised by stored history (``tables.History``), not by
+  streaming state, which would grow for ever.
+* Routing and readiness recompute the cycles a micro-batch touched and replace their rows.
+* Request processing reconciles each micro-batch's new requests with the batch planner.
 * Running the audit again decodes arriving workbooks, then recomputes every cycle a
-  micro-batch touched from all of that cycle's files seen so far, and replaces
-  the cycle's rows in append-only per-cycle logs.
+  micro-batch touched from all of that cycle's files seen so far.
 * Late-file alerts read both feeds as one tagged stream, so an alert does not
   depend on which feed delivers first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import BUILT_IN_SUPPLIERS
 from ..operators import requests as request_ops
 from ..operators import routing
+from ..schemas import ERROR_SCHEMA, RESULT_SCHEMA
 from ..sources import storage, tables
 from ..sources.grids import Grids, read_decoded, write_decoded
 from ..sources.storage import Stager
 from ..plans.audit import CycleAudit
 from ..plans.requests import OUTCOME_COLUMNS, RequestAudit
-from .tables import CycleLog, SnapshotTable, _versions
+from .tables import CycleLog, History, _versions, cycle_bucket
 
 INTAKE_SCHEMA = (
     "file_id bigint, run_id string, path string, file_name string, arrived_at timestamp, content binary"
@@ -44,13 +43,6 @@ SLOT_SCHEMA = (
     "run_id string, slot string, file_id bigint, file_name string, arrived_at timestamp, candidates bigint"
 )
 READINESS_SCHEMA = "run_id string, invoice_slots int, has_ledger boolean, unrecognized bigint, ready boolean"
-RESULT_SCHEMA = (
-    "run_id string, supplier_id string, employee_id bigint, employee_name string, "
-    "expected_deduction decimal(24,8), expected_invoice decimal(24,8), expected_cost decimal(24,8), "
-    "billed_deduction decimal(24,8), billed_cost decimal(24,8), covered_lives bigint, "
-    "difference decimal(24,8), status string"
-)
-ERROR_SCHEMA = "run_id string, supplier_id string, stage string, code string"
 OUTCOME_SCHEMA = (
     "request_id bigint, run_id string, ready boolean, suppliers_ok int, suppliers_failed int, "
     "result_rows bigint, divergent_rows bigint"
@@ -89,34 +81,34 @@ def _batches_up_to(spark: SparkSession, root: str, batch_id: int) -> list[str]:
     return [f"{root}/batch={b}" for b in _versions(spark, root, "batch=") if b <= batch_id]
 
 
+def _by_cycle(spark: SparkSession, source: str, out_dir: str, name: str, schema: str, files_per_trigger: int | None, compute) -> DataFrame:
+    """Keep ``compute`` of each cycle's files current in the table ``name`` as uploads stream in."""
+    files = _source(spark, INTAKE_SCHEMA, source, files_per_trigger).select(*tables.INTAKE_META)
+    history = History(spark, f"{out_dir}/seen", SEEN_SCHEMA, ["file_id"])
+    log = CycleLog(spark, f"{out_dir}/{name}", schema)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        seen = history.add(batch, batch_id)
+        log.write(compute(seen.rows), seen.cycles, batch_id)
+
+    _run(files, out_dir, "append", handle)
+    return log.current()
+
+
 def stream_intake_routing(
     spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None, suppliers=BUILT_IN_SUPPLIERS
 ) -> DataFrame:
     """Keep the winning file per (cycle, slot) current as uploads stream in."""
-    files = (
-        _source(spark, INTAKE_SCHEMA, source, files_per_trigger)
-        .select(*tables.INTAKE_META)
-        .dropDuplicates(["file_id"])
-    )
-    slots = routing.latest_file_per_slot(routing.route_files(files, suppliers))
-    table = SnapshotTable(spark, f"{out_dir}/slots", ["run_id", "slot"], SLOT_SCHEMA)
-    _run(slots, out_dir, "update", lambda df, batch_id: table.upsert(df, batch_id))
-    return table.current()
+    winners = lambda files: routing.latest_file_per_slot(routing.route_files(files, suppliers))
+    return _by_cycle(spark, source, out_dir, "slots", SLOT_SCHEMA, files_per_trigger, winners)
 
 
 def stream_cycle_readiness(
     spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None, suppliers=BUILT_IN_SUPPLIERS
 ) -> DataFrame:
     """Keep each cycle's readiness current as uploads stream in."""
-    files = (
-        _source(spark, INTAKE_SCHEMA, source, files_per_trigger)
-        .select(*tables.INTAKE_META)
-        .dropDuplicates(["file_id"])
-    )
-    readiness = routing.cycle_readiness(routing.route_files(files, suppliers), suppliers=suppliers)
-    table = SnapshotTable(spark, f"{out_dir}/readiness", ["run_id"], READINESS_SCHEMA)
-    _run(readiness, out_dir, "update", lambda df, batch_id: table.upsert(df, batch_id))
-    return table.current()
+    readiness = lambda files: routing.cycle_readiness(routing.route_files(files, suppliers), suppliers=suppliers)
+    return _by_cycle(spark, source, out_dir, "readiness", READINESS_SCHEMA, files_per_trigger, readiness)
 
 
 def stream_request_processing(
@@ -132,14 +124,17 @@ def stream_request_processing(
     Files come from the intake tables in ``folder``; each request is reconciled
     with its cycle's files that arrived by ``requested_at``.
     """
-    reqs = _source(spark, REQUEST_SCHEMA, source, files_per_trigger).dropDuplicates(["request_id"])
+    reqs = _source(spark, REQUEST_SCHEMA, source, files_per_trigger)
+    history = History(spark, f"{out_dir}/seen", "request_id bigint, run_id string", ["request_id"])
     routed = routing.route_files(tables.read_intake(spark, folder), suppliers)
     grids = Grids.from_folder(spark, folder)
     root = f"{out_dir}/outcomes"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stage = Stager(spark, f"{out_dir}/_stage/batch={batch_id}")
-        new = stage(request_ops.dedupe_requests(batch), "requests")
+        known = history.add(batch, batch_id).known
+        unseen = batch.dropDuplicates(["request_id"]).join(known, "request_id", "left_anti")
+        new = stage(request_ops.dedupe_requests(unseen), "requests")
         audit = RequestAudit(new, routed, grids, stage, suppliers)
         storage.write_table(audit.request_results, f"{out_dir}/results/batch={batch_id}")
         storage.write_table(audit.request_errors, f"{out_dir}/errors/batch={batch_id}")
@@ -152,14 +147,6 @@ def stream_request_processing(
     return spark.read.schema(OUTCOME_SCHEMA).parquet(*done)
 
 
-# Folders over which stored history is spread by cycle.
-BUCKETS = 64
-
-
-def cycle_bucket() -> Column:
-    return F.pmod(F.xxhash64("run_id"), F.lit(BUCKETS)).cast("int")
-
-
 class ArrivalAudit:
     """Re-reconciles the cycles touched by each micro-batch of arriving files."""
 
@@ -168,6 +155,7 @@ class ArrivalAudit:
         self.out_dir = out_dir
         self.suppliers = suppliers
         self.sheet_rows = tables.read_sheet_rows(spark, folder)
+        self.seen = History(spark, f"{out_dir}/seen", SEEN_SCHEMA, ["file_id"])
         self.results = CycleLog(spark, f"{out_dir}/results", RESULT_SCHEMA)
         self.errors = CycleLog(spark, f"{out_dir}/errors", ERROR_SCHEMA)
 
@@ -178,18 +166,14 @@ class ArrivalAudit:
         """
         spark, out = self.spark, self.out_dir
         stage = Stager(spark, f"{out}/_stage/batch={batch_id}")
-        batch = batch.withColumn("bucket", cycle_bucket()).persist()  # three tables come from it
-        touched = stage(batch.select("run_id", "bucket").distinct(), "touched")
-        storage.write_table(batch.select(*tables.INTAKE_META, "bucket"), f"{out}/seen/batch={batch_id}", ["bucket"])
-        write_decoded(batch.where(F.col("content").isNotNull()), f"{out}/decoded", batch_id, cycle_bucket())
+        batch = batch.persist()  # read for the history and for the workbooks
+        seen = self.seen.add(batch, batch_id)
+        touched = stage(seen.cycles, "touched")
+        new = batch.where(F.col("content").isNotNull()).dropDuplicates(["file_id"]).join(seen.known, "file_id", "left_anti")
+        write_decoded(new, f"{out}/decoded", batch_id, cycle_bucket())
         batch.unpersist()
-        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]  # at most BUCKETS
-        parts = (F.col("batch") <= batch_id) & F.col("bucket").isin(buckets)
-        seen = spark.read.schema(f"{SEEN_SCHEMA}, batch int, bucket int").parquet(f"{out}/seen")
-        seen = seen.where(parts).drop("batch", "bucket").dropDuplicates(["file_id"])
-        decoded = read_decoded(spark, f"{out}/decoded", parts)
-        touched = touched.select("run_id")
-        routed = routing.route_files(seen.join(touched, "run_id", "left_semi"), self.suppliers)
+        decoded = read_decoded(spark, f"{out}/decoded", (F.col("batch") <= batch_id) & F.col("bucket").isin(seen.buckets))
+        routed = routing.route_files(seen.rows, self.suppliers)
         audit = CycleAudit(routed, Grids.from_parts(self.sheet_rows, decoded), stage, self.suppliers)
         self.results.write(audit.results, touched, batch_id)
         self.errors.write(audit.errors, touched, batch_id)
@@ -208,7 +192,7 @@ def stream_reconcile_on_arrival(
     Stored grids come from ``sheet_rows`` in ``folder``; workbook bytes arriving
     in the stream are decoded in the micro-batch that brings them.
     """
-    files = _source(spark, INTAKE_SCHEMA, source, files_per_trigger).dropDuplicates(["file_id"])
+    files = _source(spark, INTAKE_SCHEMA, source, files_per_trigger)
     audit = ArrivalAudit(spark, folder, out_dir, suppliers)
     _run(files, out_dir, "append", audit.handle)
     return audit.results.current(), audit.errors.current()
@@ -245,25 +229,15 @@ def stream_late_file_alerts(
         "request_id",
         "requested_at",
     )
-    events = files.unionByName(reqs).withColumn(
-        "_key", F.coalesce(F.col("file_id"), F.col("request_id"))
-    ).dropDuplicates(["kind", "_key"]).drop("_key")
-
+    events = files.unionByName(reqs)
+    history = History(spark, f"{out_dir}/events", EVENT_SCHEMA, ["kind", "file_id", "request_id"])
     alerts = CycleLog(spark, f"{out_dir}/alerts", ALERT_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        out = out_dir
-        storage.write_table(batch, f"{out}/events/batch={batch_id}")
-        stage = Stager(spark, f"{out}/_stage/batch={batch_id}")
-        touched = stage(batch.select("run_id").distinct(), "touched")
-        seen = (
-            spark.read.schema(EVENT_SCHEMA)
-            .parquet(*_batches_up_to(spark, f"{out}/events", batch_id))
-            .join(touched, "run_id", "left_semi")
-        )
-        files = seen.where("kind = 'file'").dropDuplicates(["file_id"])
-        reqs = seen.where("kind = 'request'").select("request_id", "run_id", "requested_at").dropDuplicates(["request_id"])
-        alerts.write(request_ops.late_file_alerts(files, reqs), touched, batch_id)
+        seen = history.add(batch, batch_id)
+        files = seen.rows.where("kind = 'file'")
+        reqs = seen.rows.where("kind = 'request'").select("request_id", "run_id", "requested_at")
+        alerts.write(request_ops.late_file_alerts(files, reqs), seen.cycles, batch_id)
 
     _run(events, out_dir, "append", handle)
     return alerts.current()

@@ -1,22 +1,25 @@
-"""Small tables kept current by streaming micro-batches.
+"""Tables kept current by streaming micro-batches, at a cost that follows what a micro-batch brings.
 
-``SnapshotTable`` is a copy-on-write keyed table: every micro-batch writes a
-complete new version under ``v=<batch_id>`` (old rows of the batch's keys
-replaced by the new ones) and readers take the newest complete version. A
-replayed batch rewrites its own version, so upserts are idempotent and a
-restart never loses or doubles rows. It suits tables with one row per cycle
-or slot, which stay small whatever the data volume.
+``History`` keeps every delivered row, in folders by cycle, and tells the new
+rows of a micro-batch from repeated deliveries. It takes the place of streaming
+state, which would have to hold every key for ever, as a file may arrive at any
+time; only the folders of a micro-batch's cycles are read.
 
-``CycleLog`` keeps large per-cycle outputs (results, errors) append-only:
+``CycleLog`` keeps what was computed for each cycle, append-only:
 each micro-batch writes the rows of the cycles it recomputed under
 ``batch=<id>`` and records those cycles in a manifest; readers keep, for each
 cycle, only the rows of the newest batch that recomputed it, even when that
 batch produced no rows for it.
+
+A micro-batch that runs again writes its own folders anew, so a restart neither
+loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import storage
@@ -38,27 +41,40 @@ def _versions(spark: SparkSession, root: str, prefix: str, complete: bool = True
     return sorted(out)
 
 
-class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str):
+# Folders over which stored history is spread by cycle.
+BUCKETS = 64
+
+
+def cycle_bucket() -> Column:
+    return F.pmod(F.xxhash64("run_id"), F.lit(BUCKETS)).cast("int")
+
+
+class Delivered(NamedTuple):
+    cycles: DataFrame  # run_id of the cycles that a micro-batch has rows of
+    known: DataFrame  # keys of those cycles' rows from earlier micro-batches
+    rows: DataFrame  # all rows of those cycles so far, each key once
+    buckets: list[int]
+
+
+class History:
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str]):
         self.spark = spark
         self.root = root
-        self.keys = keys
         self.schema = schema
+        self.keys = keys
 
-    def current(self, before: int | None = None) -> DataFrame:
-        versions = [v for v in _versions(self.spark, self.root, "v=") if before is None or v < before]
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={versions[-1]}")
-
-    def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        """Write version ``batch_id``: the previous version with ``updates``' keys replaced."""
-        previous = self.current(before=batch_id)
-        cols = [c.split(" ")[0] for c in self.schema.split(", ")]
-        merged = previous.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(
-            updates.select(*cols)
-        )
-        storage.write_table(merged, f"{self.root}/v={batch_id}")
+    def add(self, batch: DataFrame, batch_id: int) -> Delivered:
+        """Store a micro-batch and look up what came before for its cycles."""
+        columns = [c.split(" ")[0] for c in self.schema.split(", ")]
+        rows = batch.select(*columns, cycle_bucket().alias("bucket")).dropDuplicates(self.keys)
+        storage.write_table(rows, f"{self.root}/batch={batch_id}", ["bucket"])
+        stored = self.spark.read.schema(f"{self.schema}, batch int, bucket int").parquet(self.root)
+        new = stored.where(F.col("batch") == batch_id)
+        cycles = new.select("run_id").distinct()
+        buckets = [r.bucket for r in new.select("bucket").distinct().collect()]  # at most BUCKETS
+        near = stored.where((F.col("batch") <= batch_id) & F.col("bucket").isin(buckets)).join(cycles, "run_id", "left_semi")
+        known = near.where(F.col("batch") < batch_id).select(*self.keys).distinct()
+        return Delivered(cycles, known, near.select(*columns).dropDuplicates(self.keys), buckets)
 
 
 class CycleLog:

@@ -3,9 +3,11 @@
 import os
 import uuid
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from benefit_audit.operators import routing
 from benefit_audit.plans import jobs
 from benefit_audit.sources import storage, tables
 from benefit_audit.sources.grids import read_decoded, write_decoded
@@ -62,3 +64,30 @@ def test_history_of_other_cycles_is_not_read(spark, tmp_path):
     assert {r.run_id for r in found.collect()} == {run for run, bucket in numbers.items() if bucket == wanted}
     (scan,) = [line for line in found._jdf.queryExecution().toString().splitlines() if "PartitionFilters" in line and "bucket" in line][-1:]
     assert "bucket#" in scan.split("PartitionFilters")[1]
+
+
+def test_routing_writes_only_the_cycles_that_a_batch_touches(spark):
+    root = storage.job_dir(spark, "test-streams", uuid.uuid4().hex)
+    feed = lambda rows: spark.createDataFrame(
+        [(n, run, f"{run}/{name}", name, datetime(2026, 1, day), None) for n, run, name, day in rows], streams.INTAKE_SCHEMA
+    ).coalesce(1).write.mode("append").parquet(f"{root}/feed")
+    run = lambda: (
+        streams.stream_intake_routing(spark, f"{root}/feed", f"{root}/routing"),
+        streams.stream_cycle_readiness(spark, f"{root}/feed", f"{root}/readiness"),
+    )
+    first = [(n, f"org{n}_012026", "unimed.xlsx", 5) for n in range(20)]
+    late = [(50, "org3_012026", "unimed old.xlsx", 2), (3, "org3_012026", "unimed.xlsx", 5), (51, "org3_012026", "notes.txt", 9)]
+    feed(first)
+    run()
+    feed(late)
+    slots, ready = run()
+    once = spark.createDataFrame(sorted(set(first + late)), "file_id bigint, run_id string, file_name string, day int").select(
+        "file_id", "run_id", F.concat_ws("/", "run_id", "file_name").alias("path"), "file_name",
+        F.make_timestamp(F.lit(2026), F.lit(1), "day", F.lit(0), F.lit(0), F.lit(0)).alias("arrived_at"),
+    )
+    routed = routing.route_files(once)
+    assert rows(slots) == rows(routing.latest_file_per_slot(routed), slots.columns)
+    assert rows(ready) == rows(routing.cycle_readiness(routed), ready.columns)
+    for name in ("routing/slots", "readiness/readiness"):
+        written = spark.read.parquet(f"{root}/{name}/rows/batch=1")
+        assert {r.run_id for r in written.collect()} == {"org3_012026"}
