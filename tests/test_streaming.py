@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from benefit_audit.operators import routing
+from benefit_audit.operators import requests, routing
 from benefit_audit.plans import jobs
 from benefit_audit.sources import storage, tables
 from benefit_audit.sources.grids import read_decoded, write_decoded
@@ -91,3 +91,22 @@ def test_routing_writes_only_the_cycles_that_a_batch_touches(spark):
     for name in ("routing/slots", "readiness/readiness"):
         written = spark.read.parquet(f"{root}/{name}/rows/batch=1")
         assert {r.run_id for r in written.collect()} == {"org3_012026"}
+
+
+def test_late_file_alerts_and_requests_count_repeated_deliveries_once(spark):
+    folder = os.path.join(data_dir(), "sf0.001")
+    root = storage.job_dir(spark, "test-streams", uuid.uuid4().hex)
+    files = tables.read_table(spark, folder, "intake_files")
+    asked = tables.read_requests(spark, folder)
+    few = asked.where(F.pmod(F.xxhash64("run_id"), F.lit(4)) == 0)
+    for _ in range(2):  # everything is delivered twice
+        files.coalesce(1).write.mode("append").parquet(f"{root}/files")
+        asked.coalesce(1).write.mode("append").parquet(f"{root}/requests")
+        few.coalesce(1).write.mode("append").parquet(f"{root}/few")
+        alerts = streams.stream_late_file_alerts(spark, f"{root}/files", f"{root}/requests", f"{root}/alerts")
+        outcomes = streams.stream_request_processing(spark, f"{root}/few", folder, f"{root}/outcomes")
+    routed = routing.route_files(tables.read_intake(spark, folder)).where("slot is not null")
+    moments = asked.select("request_id", "run_id", "requested_at").distinct()
+    want = requests.late_file_alerts(routed.select("file_id", "run_id", "slot", "arrived_at"), moments)
+    assert rows(alerts) == rows(want, alerts.columns)
+    assert Counter(r.request_id for r in outcomes.collect()) == Counter({r.request_id: 1 for r in few.select("request_id").distinct().collect()})
