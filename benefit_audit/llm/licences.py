@@ -10,6 +10,8 @@ read as one paragraph, so that hard-wrapped notices are seen whole.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -18,6 +20,7 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, NGram
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +32,10 @@ CONFIRMED_FROM = 0.8
 
 # Of distinct ordinary passages, at most this share may be taken for a licence.
 FALSE_ALARMS = 0.001
+# Ordinary passages weigh at most this many times as much as all notices, however large the corpus is.
+ORDINARY_WEIGHT = 50
+# Steps in which the least probability is set, for each unit of log-odds.
+ODDS_STEPS = 1000
 # Names of licences, in lower-case words with single spaces between them.
 LICENCE_NAMES = (
     r"\b(licen[cs]ed under|(mit|apache|bsd|isc|gnu|l?gpl|mpl|public|commons|international|[234]-clause|[1-4]\.0)[ -]licen[cs]ed?"
@@ -115,23 +122,34 @@ def _holds(text: str, words: tuple[str, ...]) -> Column:
     return F.exists(F.array(F.lower(text)), lambda lowered: reduce(or_, [lowered.contains(w) for w in words]))
 
 
-def passages(docs: DataFrame, doc_id: str, text: str, telling: tuple[str, ...] = ()) -> DataFrame:
+def passages(
+    docs: DataFrame,
+    doc_id: str,
+    text: str,
+    telling: tuple[str, ...] = (),
+    left_out: Callable[[Column], Column] | None = None,
+) -> DataFrame:
     """``doc_id, paragraph, sentence, line, tokens`` for every passage that holds a word, and one of ``telling`` if given.
 
     A paragraph of one line is one passage, sentence 1. One of several lines is
     a passage as a whole, sentence 0, and so is each of its sentences. A sentence
     that runs over line breaks also has its lines as passages, numbered from 1,
     since short notices often stand on a line without a full stop; all other
-    passages are line 0. A null text has no passages.
+    passages are line 0. A null text has no passages, nor has a paragraph whose
+    words pass the test ``left_out``.
     """
     whole, sentence, passage = F.col("whole"), F.col("said"), F.col("passage")
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, PARAGRAPH_END)).alias("paragraph", "whole"))
     sentences = F.when(whole.rlike(r"\R"), F.concat(F.array(whole), F.split(whole, SENTENCE_END)))
     one_line = F.array(F.lit(None).cast("string"), whole)
+    if left_out:
+        # As the variable of a lambda the words are read once, not once for each use.
+        rows = rows.where(~F.exists(F.array(words(whole)), left_out))
     rows = rows.where(_holds("whole", telling)).select("doc_id", "paragraph", F.posexplode(F.coalesce(sentences, one_line)).alias("sentence", "said"))
     lines = F.when((F.col("sentence") > 0) & sentence.rlike(r"\R"), F.concat(F.array(sentence), F.split(sentence, r"\R+")))
     rows = rows.where(sentence.isNotNull()).select("doc_id", "paragraph", "sentence", F.posexplode(F.coalesce(lines, F.array(sentence))).alias("line", "passage"))
-    return rows.where(_holds("passage", telling)).select("doc_id", "paragraph", "sentence", "line", words(passage).alias("tokens")).where(F.size("tokens") > 0)
+    rows = rows.where(_holds("passage", telling) & passage.rlike(r"[\p{L}\p{N}]"))
+    return rows.select("doc_id", "paragraph", "sentence", "line", words(passage).alias("tokens"))
 
 
 @dataclass
@@ -169,8 +187,8 @@ def with_terms(rows: DataFrame) -> DataFrame:
     return NGram(n=2, inputCol="tokens", outputCol="pairs").transform(rows).withColumn("terms", F.concat("tokens", "pairs")).drop("pairs")
 
 
-def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", notices=NOTICES, sample_docs: int = 1_000) -> LicenceModel:
-    """Train on licence notices and on ordinary paragraphs of about ``sample_docs`` documents.
+def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", notices=NOTICES) -> LicenceModel:
+    """Train on licence notices and on the ordinary paragraphs of all documents.
 
     Notices count whole and with words missing at either end. Ordinary paragraphs
     are those that neither name a licence nor share a five-word shingle with any
@@ -178,45 +196,73 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", notices=NOT
     the least probability of a licence is one that at most ``FALSE_ALARMS`` of
     their distinct passages reach, and at least one half. One passage may always
     reach it, so that no single odd one decides for the whole corpus.
+
+    The classifier only sees which terms of the notices a passage holds, so
+    passages alike in these are one row with a weight.
     """
     known = templates(docs.sparkSession, notices)
     cuts = F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in range(3) for b in range(3)]))
     kept = F.greatest(F.size("tokens") - F.col("cut.a") - F.col("cut.b"), F.lit(3))
     licensed = known.withColumn("cut", cuts).select("family", F.slice("tokens", F.col("cut.a") + 1, kept).alias("tokens"))
-    share = min(1.0, sample_docs / max(docs.count(), 1))
-    drawn = docs.where(F.pmod(F.xxhash64(F.lit("licence"), doc_id), F.lit(1 << 20)) < share * (1 << 20))
-    every = [r[0] for r in known.select(F.explode(shingles(F.col("tokens")))).distinct().collect()]
-    stage = Stager(docs.sparkSession)
-    licence = F.array_join("tokens", " ").rlike(LICENCE_NAMES) | F.arrays_overlap(shingles(F.col("tokens")), F.lit(every))
-    anywhere = F.max(licence).over(Window.partitionBy("doc_id", "paragraph"))  # the other lines of a notice aren't ordinary either
-    ordinary = passages(drawn, doc_id, text).withColumn("licence", anywhere).where("not licence").drop("licence")
-    ordinary = stage(ordinary, "ordinary")
-    half = F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(2))
-    rows = licensed.unionByName(ordinary.where(half == 0).select(F.lit(UNKNOWN).alias("family"), "tokens"))
     classes = [UNKNOWN, *notices]
-    label = F.array_position(F.lit(classes), F.col("family")).cast("double") - 1
     vocabulary = [r[0] for r in with_terms(known).select(F.explode("terms").alias("term")).distinct().orderBy("term").collect()]
     terms = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
     terms.setBinary(True)
-    features = terms.transform(with_terms(rows)).select(label.alias("label"), "features")
-    classifier = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=1e-4, maxIter=40).fit(features.coalesce(4))
-    single = [t for t in vocabulary if " " not in t]
-    joined = F.array_join("tokens", " ")
-    uses = ordinary.agg(*[F.count_if(joined.contains(w)) for w in single]).first()
-    model = LicenceModel(terms, classifier, classes, 0.0, notices, dict(zip(single, uses)))
-    scores = stage(classify(ordinary.where(half == 1).select("tokens").distinct(), model).select("probability"), "scores")
-    allowed = max(1, int(FALSE_ALARMS * scores.count()))
-    highest = [r[0] for r in scores.orderBy(F.desc("probability")).limit(allowed + 1).collect()]
-    model.least = max(0.5, float(np.nextafter(highest[allowed], 1)) if len(highest) > allowed else 0.0)
+
+    stage = Stager(docs.sparkSession)
+    ordinary = stage(ordinary_passages(docs, doc_id, text, known, terms), "ordinary")
+    training, calibrating = ordinary.where("half = 0"), ordinary.where("half = 1")
+    label = F.array_position(F.lit(classes), F.col("family")).cast("double") - 1
+    stated = terms.transform(with_terms(licensed)).select(label.alias("label"), "features", F.lit(1.0).alias("weight")).coalesce(1)
+    most = ORDINARY_WEIGHT * stated.count()
+    weight = min(1.0, most / (training.agg(F.sum("passages")).first()[0] or 1))
+    rows = stated.unionByName(training.select(F.lit(0.0).alias("label"), "features", (F.col("passages") * weight).alias("weight")))
+    regression = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=1e-4, maxIter=40, weightCol="weight")
+    held = ordinary.agg(Summarizer.sum(F.col("features"), F.col("passages").cast("double"))).first()[0]
+    uses = {t: int(n) for t, n in zip(vocabulary, held if held is not None else [0] * len(vocabulary)) if " " not in t}
+    model = LicenceModel(terms, regression.fit(rows), classes, 0.0, notices, uses)
+    model.least = least_probability(calibrating, model)
     return model
 
 
+def ordinary_passages(docs: DataFrame, doc_id: str, text: str, known: DataFrame, terms: CountVectorizerModel) -> DataFrame:
+    """``half, features, passages, texts``: how many passages of ordinary paragraphs hold the same terms, and how many distinct ones."""
+    runs = [r[0] for r in known.select(F.explode(shingles(F.col("tokens")))).distinct().collect()]
+
+    def licence(tokens: Column) -> Column:
+        return F.array_join(tokens, " ").rlike(LICENCE_NAMES) | F.arrays_overlap(shingles(tokens), F.lit(runs))
+
+    half = F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(2)).alias("half")
+    found = terms.transform(with_terms(passages(docs, doc_id, text, left_out=licence)))
+    alike = found.groupBy(half, "features", F.xxhash64("tokens").alias("said")).agg(F.count("*").alias("copies"))
+    return alike.groupBy("half", "features").agg(F.sum("copies").alias("passages"), F.count("*").alias("texts"))
+
+
+def least_probability(ordinary: DataFrame, model: LicenceModel) -> float:
+    """The least probability, from one half on, that at most ``FALSE_ALARMS`` of the distinct ordinary passages reach."""
+    allowed = max(1, int(FALSE_ALARMS * (ordinary.agg(F.sum("texts")).first()[0] or 0)))
+    chance = F.col("chance")
+    odds = F.ln(chance / F.greatest(1 - chance, F.lit(1e-15)))
+    scored = with_chances(ordinary, model).select("texts", F.array_max("chances").alias("chance")).where(chance >= 0.5)
+    steps = scored.groupBy(F.floor(odds * ODDS_STEPS).alias("step")).agg(F.sum("texts").alias("texts"))
+    reached = 0
+    for step, texts in sorted(map(tuple, steps.collect()), reverse=True):  # 35,000 at most
+        reached += texts
+        if reached > allowed:
+            return 1 / (1 + math.exp(-(step + 1) / ODDS_STEPS))
+    return 0.5
+
+
+def with_chances(rows: DataFrame, model: LicenceModel) -> DataFrame:
+    """Add ``chances``, the probability of each licence family, to rows with ``features``."""
+    chances = F.slice(vector_to_array("probability"), 2, len(model.classes) - 1)  # all but the class unknown
+    return model.classifier.transform(rows).select(*rows.columns, chances.alias("chances"))
+
+
 def classify(rows: DataFrame, model: LicenceModel) -> DataFrame:
     """Add ``family`` and ``probability`` of the likeliest licence to rows with ``tokens``, where it reaches the least one."""
     columns = rows.columns
-    found = model.classifier.transform(model.terms.transform(with_terms(rows)))
-    licences = F.slice(vector_to_array("probability"), 2, len(model.classes) - 1)  # all but the class unknown
-    found = found.select(*columns, licences.alias("chances")).withColumn("probability", F.array_max("chances"))
+    found = with_chances(model.terms.transform(with_terms(rows)), model).withColumn("probability", F.array_max("chances"))
     found = found.where(F.col("probability") >= model.least)
     family = F.element_at(F.lit(model.classes[1:]), F.array_position("chances", F.col("probability")).cast("int"))
     return found.select(*columns, family.alias("family"), "probability")
