@@ -162,35 +162,36 @@ def repeat_to_targets(
     most: float = 2.0,
     least: float = 1.0,
     weights: tuple[float, ...] = (5, 2, 1),
+    block_words: int = 2048,
     doc_id: str = "doc_id",
     text: str = "text",
     source: str = "source",
 ) -> DataFrame:
-    """Whole documents, each as often as its source's target asks for.
+    """Whole documents in the order of the schedule, each as often as its slots begin it.
 
     Targets are those of ``source_targets``; with ``least`` 1 every document stays
-    and the rest of the share repeats documents by weight. The rows that repeat
-    are those a source's shuffled line reaches before its target, so a source
-    exceeds its target by part of a document at most (documents that share an id
-    go together). Columns are those of ``docs``.
+    and the rest of the share repeats documents by weight. A source exceeds its
+    target by part of a document at most (documents that share an id go
+    together). The rows are sorted by slot over all partitions, so every written file
+    has about the same mix of sources; documents of sources without any words
+    have no slot and come first. Columns are those of ``docs``.
     """
     stage = Stager(docs.sparkSession)
-    lines, _ = source_lines(
+    lines, sources = source_lines(
         docs, stage, doc_id, text, source, share=share, most=most, least=least, weights=weights
     )
-    # In its last round a source takes the documents ordered before the first one past its target.
-    full = F.floor(F.col("words") / F.greatest("source_size", F.lit(1)))
-    past = F.col("at") >= F.col("words") - full * F.col("source_size")
-    turns, until, of = (unused_name(docs, n) for n in ("turns", "until", "of"))
-    cuts = stage(
-        lines.groupBy(F.col("source").alias(of)).agg(
-            F.max(full).alias(turns), F.min(F.when(past, F.col("order"))).alias(until)
-        ),
-        "cuts",
+    slot, order, of = (unused_name(docs, n) for n in ("slot", "order", "of"))
+    # Documents without words may lie at the very end of a line; they go with its last word.
+    at = F.greatest(F.least(F.max("at"), F.max("source_size") - 1), F.lit(0))
+    places = lines.groupBy("source_no", F.col("source").alias(of), F.col("order").alias(order)).agg(
+        at.alias("at"), F.max("source_size").alias("source_size"), F.max("words").alias("words")
     )
-    order = shuffled(docs[doc_id]).bitwiseXOR(F.lit(-(1 << 63)))
-    times = F.col(turns) + F.when(F.col(until).isNull() | (order < F.col(until)), 1).otherwise(0)
-    times = F.greatest(times, F.lit(math.floor(least)))  # a source without words has no turns of its own
-    repeated = docs.join(cuts, docs[source].eqNullSafe(cuts[of])).where(times > 0)
-    turn = unused_name(docs, "turn")
-    return repeated.withColumn(turn, F.explode(F.sequence(F.lit(1).cast("long"), times))).select(*docs.columns)
+    turns = places.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(math.ceil(most) - 1))))
+    begin = F.col("at") + F.col("turn") * F.col("source_size")
+    turns = turns.where((begin < F.col("words")) | (F.col("turn") < math.floor(least)))
+    turns = turns.withColumn("block", F.floor(begin / block_words))
+    slots = schedule(sources, block_words).withColumnRenamed("slot", slot)
+    turns = stage(turns.join(slots, ["source_no", "block"], "left").select(of, order, slot), "turns")
+    hashed = shuffled(docs[doc_id]).bitwiseXOR(F.lit(-(1 << 63)))
+    taken = docs.join(turns, docs[source].eqNullSafe(turns[of]) & (hashed == turns[order]))
+    return taken.repartitionByRange(slot, order).sortWithinPartitions(slot, order).select(*docs.columns)

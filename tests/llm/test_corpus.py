@@ -104,6 +104,15 @@ def test_mix_meets_its_targets(spark):
     assert Counter(r.doc_id for r in plain.collect()) == begun
 
 
+def test_repeated_documents_follow_the_schedule(spark):
+    rows = [(i, "some plain words here", "a" if i < 600 else "b") for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = [r.source for r in mixing.repeat_to_targets(docs, block_words=16).collect()]
+    share = mixed.count("a") / len(mixed)
+    stretches = [mixed[i : i + 200] for i in range(0, len(mixed) - 200, 200)]
+    assert all(abs(s.count("a") / 200 - share) < 0.1 for s in stretches)
+
+
 def test_documents_of_a_source_without_words_stay(spark):
     rows = [(1, "some words", "a"), (2, None, "b"), (3, "", "b"), (4, " ", "b"), (5, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
