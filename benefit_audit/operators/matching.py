@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..catalog import (
-    DEFAULT_TOLERANCE,
     STATUS_INVOICE_ONLY,
     STATUS_LEDGER_ONLY,
     STATUS_OK,
     STATUS_VALUE_MISMATCH,
 )
-from ..schemas import MONEY, TOLERANCE
+from ..schemas import MONEY
 
 
 def difference(billed: Column, expected: Column) -> Column:
@@ -30,30 +29,25 @@ def classify(diff: Column, expected: Column, billed: Column, tolerance: Column)
     )
 
 
-def reconcile(
-    ledger: DataFrame,
-    totals: DataFrame,
-    keys: list[str],
-    tolerance: Column | None = None,
-) -> DataFrame:
+def match(ledger: DataFrame, totals: DataFrame, keys: list[str]) -> DataFrame:
     """Full outer match of ledger rows with invoice totals on ``keys + employee_id``.
 
     ``ledger`` has ``keys, employee_id, employee_name, expected_*``; ``totals``
     has ``keys, employee_id, billed_deduction, billed_cost, covered_lives``.
     Repeated ledger rows each keep their own match. Only the two deductions
-    are filled with 0 on the missing side. ``tolerance`` may be a column of
-    either input (per-request tolerances) or a literal.
+    are filled with 0 on the missing side.
     """
-    tolerance = tolerance if tolerance is not None else F.lit(DEFAULT_TOLERANCE).cast(TOLERANCE)
     joined = ledger.join(totals, [*keys, "employee_id"], "full_outer")
     billed = F.coalesce(F.col("billed_deduction"), F.lit(0).cast(MONEY))
     expected = F.coalesce(F.col("expected_deduction"), F.lit(0).cast(MONEY))
-    out = (
+    return (
         joined.withColumn("billed_deduction", billed)
         .withColumn("expected_deduction", expected)
         .withColumn("difference", difference(F.col("billed_deduction"), F.col("expected_deduction")))
     )
-    return out.withColumn(
-        "status",
-        classify(F.col("difference"), F.col("expected_deduction"), F.col("billed_deduction"), tolerance),
-    )
+
+
+def with_status(matched: DataFrame, tolerance: Column) -> DataFrame:
+    """Add ``status`` to what ``match`` returned; ``tolerance`` may be one of its columns or a literal."""
+    status = classify(F.col("difference"), F.col("expected_deduction"), F.col("billed_deduction"), tolerance)
+    return matched.withColumn("status", status)

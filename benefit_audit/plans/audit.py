@@ -26,7 +26,7 @@ from ..catalog import (
     with_own_parser,
 )
 from ..operators import layout, ledger, lines, parsers, routing
-from ..operators.matching import reconcile
+from ..operators.matching import match, with_status
 from ..schemas import RESULT_COLUMNS, TOLERANCE
 from ..sources.grids import Grids
 from ..sources.storage import Stager
@@ -282,9 +282,14 @@ class ScopedAudit:
 
     @cached_property
     def matched(self) -> DataFrame:
-        """Matched and classified rows of every successful (scope, supplier), with their row in the ledger."""
+        """Matched and classified rows of every successful (scope, supplier), with their row in the ledger.
+
+        Scopes that saw the same two files share one match; only its outcome is repeated for each of them.
+        """
         ok = self.pairs.where(F.col("code").isNull()).select(*self.keys, "supplier_id", "invoice_file_id", "ledger_file_id")
-        ledger_side = ok.join(
+        sides = ["ledger_file_id", "invoice_file_id", "supplier_id"]
+        compared = ok.select(*sides).distinct()
+        ledger_side = compared.join(
             self.files.ledger_rows.select(
                 F.col("file_id").alias("ledger_file_id"),
                 "supplier_id",
@@ -296,8 +301,8 @@ class ScopedAudit:
                 "expected_cost",
             ),
             ["ledger_file_id", "supplier_id"],
-        ).drop("ledger_file_id", "invoice_file_id")
-        invoice_side = ok.join(
+        )
+        invoice_side = compared.join(
             self.files.totals_by_file.select(
                 F.col("file_id").alias("invoice_file_id"),
                 "employee_id",
@@ -306,9 +311,9 @@ class ScopedAudit:
                 "covered_lives",
             ),
             "invoice_file_id",
-        ).drop("ledger_file_id", "invoice_file_id")
+        )
         tol = F.col(self.tolerance) if self.tolerance else F.lit(DEFAULT_TOLERANCE).cast(TOLERANCE)
-        return reconcile(ledger_side, invoice_side, [*self.keys, "supplier_id"], tol)
+        return with_status(match(ledger_side, invoice_side, sides).join(ok, sides), tol).drop(*sides[:2])
 
     @cached_property
     def results(self) -> DataFrame:

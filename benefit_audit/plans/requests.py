@@ -173,7 +173,8 @@ class RequestProcessor:
         tag = F.lit(batch).alias("batch")
         results = audit.request_results
         errors = audit.request_errors
-        storage.overwrite_partitions(results.select("*", tag), self._path("results"), ["batch"])
+        # A batch is one folder, so its many rows are written where they were matched.
+        storage.write_table(results, f"{self._path('results')}/batch={batch}")
         storage.overwrite_partitions(errors.select("*", tag), self._path("errors"), ["batch"])
         written_r = self._read("results", results.select("*", tag).schema).where(F.col("batch") == batch)
         written_e = self._read("errors", errors.select("*", tag).schema).where(F.col("batch") == batch)
