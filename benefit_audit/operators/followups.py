@@ -142,14 +142,22 @@ def rerun_changes(requests: DataFrame, results: DataFrame) -> DataFrame:
     reconciled = results.select("request_id", "supplier_id").distinct()
     earlier = reconciled.withColumnRenamed("request_id", "previous_request_id")
     compared = steps.join(reconciled, "request_id").join(earlier, ["previous_request_id", "supplier_id"])
-    divergent = results.where(F.col("status") != STATUS_OK).select("request_id", "supplier_id", "employee_id").distinct()
-    now = compared.join(divergent, ["request_id", "supplier_id"]).withColumn("change", F.lit("appeared"))
-    was = compared.join(
-        divergent.withColumnRenamed("request_id", "previous_request_id"), ["previous_request_id", "supplier_id"]
-    ).withColumn("change", F.lit("resolved"))
+    # Each request is looked at twice, against the one before it and the one after it, in one pass over its rows.
+    sides = F.explode(
+        F.array(
+            F.struct(F.col("request_id").alias("of_request"), F.lit(True).alias("now")),
+            F.struct(F.col("previous_request_id").alias("of_request"), F.lit(False).alias("now")),
+        )
+    )
+    compared = compared.withColumn("side", sides).select("*", "side.*").drop("side")
+    divergent = results.where(F.col("status") != STATUS_OK).select(
+        F.col("request_id").alias("of_request"), "supplier_id", "employee_id"
+    )
     keys = ["request_id", "previous_request_id", "run_id", "supplier_id", "employee_id"]
-    both = now.unionByName(was).groupBy(*keys).agg(F.count("*").alias("sides"), F.first("change").alias("change"))
-    return both.where("sides = 1").select(*keys, "change")
+    both = divergent.join(compared, ["of_request", "supplier_id"]).groupBy(*keys).agg(
+        F.max("now").alias("now"), F.min("now").alias("always")
+    )
+    return both.where("now = always").select(*keys, F.when(F.col("now"), "appeared").otherwise("resolved").alias("change"))
 
 
 def invoice_revisions(routed: DataFrame, status: DataFrame, totals: DataFrame) -> DataFrame:
