@@ -7,6 +7,8 @@ expressions over a row's cells; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,8 +72,17 @@ def sheet_of_interest(grids: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def heading_rows(grids: DataFrame, suppliers=BUILT_IN_SUPPLIERS) -> DataFrame:
+    """Rows that may be a header, or the one below a ledger's, by one look at the text of each row.
+
+    These are a few for each sheet, so only they need to meet their file's other data.
+    """
+    words = {*(s.key_header for s in suppliers), LEDGER_NAME_HEADER, LEDGER_SUBHEADERS[0]}
+    return grids.where(_row_text(F.col("cells")).rlike("|".join(map(re.escape, sorted(words)))))
+
+
 def locate_headers(routed: DataFrame, grids: DataFrame, readable: DataFrame, suppliers=BUILT_IN_SUPPLIERS) -> DataFrame:
-    """One row per routed file with a grid, from one pass over it.
+    """One row per routed file with a grid.
 
     ``sheet_found`` tells whether the expected sheet has any row; ``header_row``
     is the first row holding the anchors (``matricula titular`` for invoices,
@@ -85,24 +96,24 @@ def locate_headers(routed: DataFrame, grids: DataFrame, readable: DataFrame, sup
     ).otherwise(_invoice_anchor(cells, suppliers))
     # A row without the word "fatura" resolves no block, exactly like a missing row.
     below = is_ledger & _row_text(cells).contains(LEDGER_SUBHEADERS[0])
-    # Rows that may be a header, or the one below it, meet at the header's row number. All others only
-    # tell that the sheet exists, which takes one row for each file and task to the shuffle.
+    # Rows that may be a header, or the one below it, meet at the header's row number.
     none = F.lit(None).cast(grids.schema["cells"].dataType)
     part = lambda at, header, under: F.struct(at.cast("int").alias("at"), header.alias("header"), under.alias("under"))
     parts = F.array(
-        part(F.lit(None), none, none),
         F.when(anchor, part(F.col("row_no"), cells, none)),
         F.when(below, part(F.col("row_no") - 1, none, cells)),
     )
     found = (
-        sheet_of_interest(grids, files)
+        sheet_of_interest(heading_rows(grids, suppliers), files)
         .select("file_id", F.explode(F.filter(parts, lambda p: p.isNotNull())).alias("p"))
         .groupBy("file_id", "p.at")
         .agg(F.max("p.header").alias("header"), F.max("p.under").alias("under"))
+        .where(F.col("header").isNotNull())
         .groupBy("file_id")
-        .agg(F.min(F.when(F.col("header").isNotNull(), F.struct("at", "header", "under"))).alias("h"), F.lit(True).alias("_sheet"))
+        .agg(F.min(F.struct("at", "header", "under")).alias("h"))
     )
-    return files.join(found, "file_id", "left").select(
+    sheets = grids.select("file_id", F.col("sheet").alias("expected_sheet")).distinct().withColumn("_sheet", F.lit(True))
+    return files.join(sheets, ["file_id", "expected_sheet"], "left").join(found, "file_id", "left").select(
         "file_id",
         "run_id",
         "slot",

@@ -205,6 +205,7 @@ class ScopedAudit:
     arrived_at, slot``) tagged with the ``keys`` columns; a subclass that
     derives winners and readiness another way may pass None. ``tolerance`` names a
     key column holding each scope's tolerance, or is None for the default.
+    ``own_files`` tells that no two scopes can have seen the same files.
     """
 
     def __init__(
@@ -214,7 +215,9 @@ class ScopedAudit:
         keys: list[str],
         tolerance: str | None = None,
         stage: Stager | None = None,
+        own_files: bool = False,
     ):
+        self.own_files = own_files
         self.files = files
         # Scope tables go to the scope's own stage folder: per-file tables may be shared.
         self.stage = stage or files.stage
@@ -285,10 +288,12 @@ class ScopedAudit:
         """Matched and classified rows of every successful (scope, supplier), with their row in the ledger.
 
         Scopes that saw the same two files share one match; only its outcome is repeated for each of them.
+        Where this can't be, the rows carry their scope from the start and none has to find it afterwards.
         """
         ok = self.pairs.where(F.col("code").isNull()).select(*self.keys, "supplier_id", "invoice_file_id", "ledger_file_id")
         sides = ["ledger_file_id", "invoice_file_id", "supplier_id"]
-        compared = ok.select(*sides).distinct()
+        compared = ok if self.own_files else ok.select(*sides).distinct()
+        scope = [*self.keys, "supplier_id"] if self.own_files else sides
         ledger_side = compared.join(
             self.files.ledger_rows.select(
                 F.col("file_id").alias("ledger_file_id"),
@@ -313,7 +318,9 @@ class ScopedAudit:
             "invoice_file_id",
         )
         tol = F.col(self.tolerance) if self.tolerance else F.lit(DEFAULT_TOLERANCE).cast(TOLERANCE)
-        return with_status(match(ledger_side, invoice_side, sides).join(ok, sides), tol).drop(*sides[:2])
+        files = [c for c in sides if c not in scope]
+        matched = match(ledger_side.drop(*files), invoice_side.drop(*files), scope)
+        return with_status(matched if self.own_files else matched.join(ok, sides), tol).drop(*sides[:2])
 
     @cached_property
     def results(self) -> DataFrame:
@@ -328,7 +335,7 @@ class CycleAudit(ScopedAudit):
         routed = stage(routed, "routed")
         winners = stage(routing.latest_file_per_slot(routed, keys), "winners")
         interest = routed.join(winners.select("file_id"), "file_id", "left_semi")
-        super().__init__(FileAudit(interest, grids, stage, suppliers), routed, keys, stage=stage)
+        super().__init__(FileAudit(interest, grids, stage, suppliers), routed, keys, stage=stage, own_files=True)
         self.__dict__["winners"] = winners
 
     @cached_property
