@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..catalog import STATUS_OK
+from ..catalog import LEDGER_SLOT, STATUS_OK
 from ..functions.cells import beyond_money, cell_at, cell_norm, convertible_money, is_numeric, is_numeric_nonzero, strip_space, to_key
 from ..functions.folding import fold
 from ..functions.periods import employer_of
@@ -13,21 +13,35 @@ from ..functions.periods import employer_of
 CERTIFICATE_HEADER = "certif."
 
 
-def folded_grid(rows: DataFrame, sheets: list[str]) -> DataFrame:
-    """Rows of the sheets whose folded name is one of ``sheets``, under that name and with folded texts.
+def files_without_results(winners: DataFrame, results: DataFrame) -> DataFrame:
+    """``file_id`` of the winning invoices whose cycle and supplier have no results, and of their cycles' ledgers."""
+    settled = results.select("run_id", F.col("supplier_id").alias("slot")).distinct()
+    invoices = winners.where(F.col("slot") != LEDGER_SLOT).join(settled, ["run_id", "slot"], "left_anti")
+    ledgers = winners.where(F.col("slot") == LEDGER_SLOT).join(invoices.select("run_id"), "run_id", "left_semi")
+    return invoices.select("file_id").unionByName(ledgers.select("file_id"))
 
-    Of several such sheets in a file the exactly named one counts, else the first by name. A text of
-    white space alone stays as it is, for an amount of this kind is not an empty one.
+
+def folded_sheets(rows: DataFrame, sheets: list[str]) -> DataFrame:
+    """``file_id, sheet, name`` of the sheets whose folded name is one of ``sheets``.
+
+    Of several such sheets in a file the exactly named one counts, else the first by name.
     """
-    named = rows.withColumn("_name", fold(F.col("sheet"))).where(F.col("_name").isin(sheets))
-    chosen = named.groupBy("file_id", "_name").agg(F.min(F.struct(F.col("sheet") != F.col("_name"), "sheet")).alias("_best"))
-    folded = lambda text: F.when(fold(text) != "", fold(text)).otherwise(text)
+    named = rows.select("file_id", "sheet").distinct().withColumn("name", fold(F.col("sheet"))).where(F.col("name").isin(sheets))
+    best = F.min(F.struct(F.col("sheet") != F.col("name"), "sheet")).alias("_best")
+    return named.groupBy("file_id", "name").agg(best).select("file_id", F.col("_best.sheet").alias("sheet"), "name")
+
+
+def folded_grid(rows: DataFrame, named: DataFrame) -> DataFrame:
+    """Rows of the sheets that ``named`` lists, under the name it gives them and with folded texts.
+
+    A text of white space alone stays as it is, for an amount of this kind is not an empty one.
+    """
+    folded = lambda text: F.coalesce(F.nullif(fold(text), F.lit("")), text)
     cells = F.transform(
         "cells", lambda c: F.when(c["kind"] == "text", c.withField("text", folded(c["text"]))).otherwise(c)
     )
-    return (
-        named.join(chosen.select("file_id", "_name", F.col("_best.sheet").alias("sheet")), ["file_id", "_name", "sheet"], "left_semi")
-        .select("file_id", "run_id", F.col("_name").alias("sheet"), "row_no", cells.alias("cells"))
+    return rows.join(named, ["file_id", "sheet"]).select(
+        "file_id", "run_id", F.col("name").alias("sheet"), "row_no", cells.alias("cells")
     )
 
 

@@ -563,13 +563,17 @@ def amounts_out_of_range(spark: SparkSession, folder: str) -> DataFrame:
 def fixable_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices that only accents, capitals or spaces in names and headings keep out of the audit.
 
-    The audit runs a second time with all of these folded, and the results it gains are the answer.
+    The audit runs a second time with all of these folded, and the results it gains are the answer. Only invoices
+    without results can gain any, so it takes these and the ledgers of their cycles.
     """
     ws = Workspace(spark, folder)
     stage = ws.stage.sub("folded")
     sheets = sorted({s.sheet for s in with_known_layout(ws.suppliers)} | {LEDGER_SHEET})
-    grids = replace(ws.grids, rows=stage(remedies.folded_grid(ws.grids.rows, sheets), "rows"))
     routed = routing.route_files(ws.intake.withColumn("file_name", fold(F.col("file_name"))), ws.suppliers)
+    files = remedies.files_without_results(routing.latest_file_per_slot(routed), ws.results)
+    routed = stage(routed.join(files, "file_id", "left_semi"), "unsettled")
+    named = stage(remedies.folded_sheets(ws.grids.rows.join(routed.select("file_id"), "file_id", "left_semi"), sheets), "sheets")
+    grids = replace(ws.grids, rows=stage(remedies.folded_grid(ws.grids.rows, named), "rows"))
     return remedies.fixable_failures(CycleAudit(routed, grids, stage, ws.suppliers).results, ws.results, ws.errors)
 
 

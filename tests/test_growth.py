@@ -32,3 +32,10 @@ def test_cycles_with_files_of_their_own_are_matched_by_one_last_join(spark):
     assert {(r.run_id, r.employee_id, r.status) for r in audit.results.collect()} == {("c", 7, "OK"), ("c", 8, "INVOICE_ONLY")}
     plan = audit.results._jdf.queryExecution().analyzed().toString().splitlines()
     assert "FullOuter" in next(line for line in plan if "Join" in line)
+
+
+def test_the_folded_audit_takes_invoices_without_results_and_their_ledgers(spark):
+    winners = [("a", "unimed", 1), ("a", "ledger", 2), ("b", "unimed", 3), ("b", "bradesco_dental", 4), ("b", "ledger", 5)]
+    results = spark.createDataFrame([("a", "unimed"), ("b", "unimed"), ("b", "unimed")], "run_id string, supplier_id string")
+    files = remedies.files_without_results(spark.createDataFrame(winners, "run_id string, slot string, file_id long"), results)
+    assert sorted(r.file_id for r in files.collect()) == [4, 5]
