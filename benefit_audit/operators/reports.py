@@ -166,6 +166,13 @@ def spot_check_sample(results: DataFrame, fraction: float = 0.01, seed: int = 17
     )
 
 
+def export_parts(succeeded: DataFrame, requests: DataFrame) -> DataFrame:
+    """``period, run_id`` of the requested cycles in which a supplier succeeded: the partitions of their export."""
+    return requests.join(succeeded.select("run_id"), "run_id", "left_semi").select(
+        period_tag(F.col("report_date_used")).alias("period"), "run_id"
+    )
+
+
 def export_rows(results: DataFrame, requests: DataFrame, suppliers=BUILT_IN_SUPPLIERS) -> DataFrame:
     """Result rows tagged with the supplier's display name and the request's period.
 

@@ -459,12 +459,13 @@ def export_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def write_exports(ws: Workspace, out: str) -> DataFrame:
     stage = ws.stage.sub("export")
     wanted = _export_requests(ws)
-    audit = RequestAudit(wanted, ws.routed, ws.grids, stage, ws.suppliers, ws.all_files)
+    audit = RequestAudit(wanted, ws.routed, ws.grids, stage, ws.suppliers, one_per_cycle=True)
     rows = reports.export_rows(audit.request_results.drop("request_id"), wanted, ws.suppliers)
     storage.overwrite_partitions(rows, out, ["period", "run_id"])
     written = ws.spark.read.schema(rows.schema).parquet(out) if storage.exists(ws.spark, out) else rows.limit(0)
     # Partitions of cycles that have no rows any more stay on disk but are no part of the export.
-    parts = stage(rows.select("period", "run_id").distinct(), "export_parts")
+    # A supplier without an error has rows, so which cycles have any needs no second match.
+    parts = stage(reports.export_parts(audit.pairs.where(F.col("code").isNull()), wanted), "export_parts")
     return written.join(parts, ["period", "run_id"], "left_semi").select(*rows.columns)
 
 

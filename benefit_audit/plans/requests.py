@@ -59,9 +59,11 @@ class RequestAudit(ScopedAudit):
         stage: Stager,
         suppliers=BUILT_IN_SUPPLIERS,
         files: FileAudit | None = None,
+        one_per_cycle: bool = False,
     ):
         """``files`` may be per-file work already staged for a superset of the
-        files these requests can pick; otherwise it is computed for exactly those."""
+        files these requests can pick; otherwise it is computed for exactly those.
+        ``one_per_cycle`` tells that no cycle has two of these requests."""
         self.requests = requests
         moments = requests.select("request_id", "run_id", "requested_at")
         winners = stage(
@@ -73,7 +75,7 @@ class RequestAudit(ScopedAudit):
         if files is None:
             interest = routed.join(winners.select("file_id").distinct(), "file_id", "left_semi")
             files = FileAudit(interest, grids, stage, suppliers)
-        super().__init__(files, None, REQUEST_KEYS, "tolerance_used", stage=stage)
+        super().__init__(files, None, REQUEST_KEYS, "tolerance_used", stage=stage, own_files=one_per_cycle)
         self.__dict__["winners"] = winners
         self.__dict__["readiness"] = routing.readiness_of_winners(winners, REQUEST_KEYS, suppliers)
 

@@ -39,3 +39,9 @@ def test_the_folded_audit_takes_invoices_without_results_and_their_ledgers(spark
     results = spark.createDataFrame([("a", "unimed"), ("b", "unimed"), ("b", "unimed")], "run_id string, supplier_id string")
     files = remedies.files_without_results(spark.createDataFrame(winners, "run_id string, slot string, file_id long"), results)
     assert sorted(r.file_id for r in files.collect()) == [4, 5]
+
+
+def test_exported_partitions_follow_from_the_suppliers_that_succeeded(spark):
+    requests = spark.sql("select concat('c', id) as run_id, date'2026-03-01' as report_date_used from range(2)")
+    succeeded = spark.createDataFrame([("c1",), ("c1",), ("c2",)], "run_id string")
+    assert [tuple(r) for r in reports.export_parts(succeeded, requests).collect()] == [("032026", "c1")]
