@@ -176,12 +176,19 @@ def bad_number_quarantine(rows: DataFrame) -> DataFrame:
 
 
 def repeated_lines(rows: DataFrame, flags: DataFrame) -> DataFrame:
-    """Groups of identical kept lines within one invoice (each copy is billed)."""
-    lines = rows.where(F.col("reason").isNull()).join(
-        flags.where(~F.col("bad_number")).select("file_id"), "file_id", "left_semi"
+    """Groups of identical kept lines within one invoice (each copy is billed).
+
+    Lines are compared by the SHA-256 of their cells, so no task has to hold the cells themselves.
+    """
+    # -0 and 0 are the same amount.
+    content = F.replace(F.to_json(trim_trailing_empty(F.col("cells"))), F.lit('"num":-0.0}'), F.lit('"num":0.0}'))
+    lines = (
+        rows.where(F.col("reason").isNull())
+        .select("file_id", "run_id", "supplier_id", "row_no", "employee_id", "deduction", F.unhex(F.sha2(content, 256)).alias("_line"))
+        .join(flags.where(~F.col("bad_number")).select("file_id"), "file_id", "left_semi")
     )
     return (
-        lines.groupBy("file_id", "run_id", "supplier_id", trim_trailing_empty(F.col("cells")).alias("_cells"))
+        lines.groupBy("file_id", "run_id", "supplier_id", "_line")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("row_no").alias("first_row_no"),

@@ -45,3 +45,15 @@ def test_exported_partitions_follow_from_the_suppliers_that_succeeded(spark):
     requests = spark.sql("select concat('c', id) as run_id, date'2026-03-01' as report_date_used from range(2)")
     succeeded = spark.createDataFrame([("c1",), ("c1",), ("c2",)], "run_id string")
     assert [tuple(r) for r in reports.export_parts(succeeded, requests).collect()] == [("032026", "c1")]
+
+
+def test_repeated_lines_are_grouped_by_digest(spark):
+    amount = lambda n: ("number", None, n)
+    cells = [[amount(7.0), amount(-0.0)], [amount(7.0), amount(0.0), ("empty", None, None)], [amount(7.0), ("text", "0.0", None)]]
+    rows = [(1, "c", "unimed", n, None, 7, Decimal(3), c) for n, c in enumerate(cells)]
+    kinds = "file_id long, run_id string, supplier_id string, row_no int, reason string, employee_id long, deduction decimal(24,8)"
+    flags = spark.sql("select 1L as file_id, false as bad_number")
+    found = lines.repeated_lines(spark.createDataFrame(rows, f"{kinds}, cells {CELLS.simpleString()}"), flags)
+    assert [tuple(r) for r in found.collect()] == [(1, "c", "unimed", 7, 2, 0, Decimal(3))]
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not any("cells" in line for line in plan if "Aggregate" in line)
