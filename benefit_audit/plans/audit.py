@@ -55,10 +55,10 @@ NO_SUPPLIER_SUCCEEDED = "NO_SUPPLIER_SUCCEEDED"
 class FileAudit:
     """Per-file artifacts for the routed files in ``routed``.
 
-    The tables that need a pass over the grid (headers, ledger blocks,
-    per-employee totals, ledger rows) are staged through ``stage`` so each is
-    computed once and later stages plan against the staged table rather than
-    its lineage; cheap projections of them (layouts, flags, statuses) are not.
+    The tables that need a pass over the grid (headers, per-employee totals,
+    ledger rows) and the layouts that such a pass looks up are staged through
+    ``stage`` so each is computed once and later stages plan against the staged
+    table rather than its lineage; cheap projections of them (flags, statuses) are not.
     """
 
     def __init__(self, routed: DataFrame, grids: Grids, stage: Stager, suppliers=BUILT_IN_SUPPLIERS):
@@ -85,7 +85,8 @@ class FileAudit:
 
     @cached_property
     def invoice_layouts(self) -> DataFrame:
-        return layout.resolve_invoice_layouts(self.headers, self.known)
+        # Written without the headers' cells, so small that every task can hold it and the grid stays where it is.
+        return self.stage(layout.resolve_invoice_layouts(self.headers, self.known), "invoice_layouts")
 
     @cached_property
     def ledger_blocks(self) -> DataFrame:

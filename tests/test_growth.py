@@ -34,6 +34,12 @@ def test_cycles_with_files_of_their_own_are_matched_by_one_last_join(spark):
     assert "FullOuter" in next(line for line in plan if "Join" in line)
 
 
+def test_layouts_are_looked_up_without_the_headers_cells(spark):
+    files, rows = build()
+    *_, cycle = sheets.audit(spark, files, rows)
+    assert "header_cells" not in cycle.files.invoice_rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_the_folded_audit_takes_invoices_without_results_and_their_ledgers(spark):
     winners = [("a", "unimed", 1), ("a", "ledger", 2), ("b", "unimed", 3), ("b", "bradesco_dental", 4), ("b", "ledger", 5)]
     results = spark.createDataFrame([("a", "unimed"), ("b", "unimed"), ("b", "unimed")], "run_id string, supplier_id string")
