@@ -114,7 +114,11 @@ class Workspace:
         return reports.supplier_summary(self.results)
 
     def loader(self, slot: str) -> DataFrame:
-        f = self.cycle.files
+        """One supplier's loader, which reads that supplier's files and sheet alone."""
+        spec = next(s for s in self.suppliers if s.supplier_id == slot)
+        files = self.cycle.files.routed.where(F.col("slot") == slot)
+        grids = replace(self.grids, rows=self.grids.rows.where(F.col("sheet") == spec.sheet))
+        f = FileAudit(files, grids, self.stage.sub(f"loader_{slot}"), (spec,))
         return loaders.loader_totals(f.totals_by_file, f.invoice_status, self.cycle.winners, slot)
 
     @cached_property

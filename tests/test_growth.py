@@ -63,3 +63,13 @@ def test_repeated_lines_are_grouped_by_digest(spark):
     assert [tuple(r) for r in found.collect()] == [(1, "c", "unimed", 7, 2, 0, Decimal(3))]
     plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
     assert not any("cells" in line for line in plan if "Aggregate" in line)
+
+
+def test_a_loader_reads_its_own_supplier_alone(spark, tmp_path):
+    files, rows = build()
+    spark.createDataFrame(files, sheets.INTAKE).write.parquet(f"{tmp_path}/intake_files.parquet")
+    spark.createDataFrame(rows, sheets.SHEET_ROWS).write.parquet(f"{tmp_path}/sheet_rows.parquet")
+    ws = Workspace(spark, str(tmp_path))
+    assert ws.loader("unimed").count()
+    assert "headers" not in ws.cycle.files.__dict__
+    assert {r.slot for r in spark.read.parquet(f"{ws.stage.root}/loader_unimed/headers").collect()} == {"unimed"}
